@@ -137,5 +137,5 @@ def approx_station_days_by_country(daily_rows: DataFrame, rsd: float = 0.005) ->
     d = strict_date(F.col("obs_date"))
     rows = daily_rows.select("station_id", d.alias("d")).where(F.col("d").isNotNull())
     return rows.groupBy(country_of(F.col("station_id")).alias("country"), F.year("d").alias("year")).agg(
-        F.approx_count_distinct(F.struct("station_id", "d"), rsd).cast("double").alias("est_station_days")
+        F.approx_count_distinct(F.xxhash64("station_id", "d"), rsd).cast("double").alias("est_station_days")
     )

@@ -93,10 +93,22 @@ def chosen_station_series(winners: DataFrame, series: DataFrame, profile: DataFr
     return series.join(kept, ["station_id", "year"]).select("min_days", *SERIES_COLUMNS)
 
 
-def tag_series(winners: DataFrame, station_series: DataFrame, key: list[str]) -> DataFrame:
-    """Each request's rows of its winner's series; many requests may share one series."""
-    chosen = winners.select(*key, "station_id", "min_days")
-    return station_series.join(chosen, ["station_id", "min_days"]).select(*key, *SERIES_COLUMNS)
+def tag_series(winners: DataFrame, station_series: DataFrame, key: list[str], buckets: int | None = None) -> DataFrame:
+    """Each request's rows of its winner's series; many requests may share one series.
+
+    The output is (requests sharing a station) x (that station's days), and
+    a popular station can own most of it. Each series row goes to one of
+    ``buckets`` salt buckets and each request is copied once per bucket, so
+    one station's fan-out is spread over ``buckets`` tasks. The bucket
+    count is fixed explicitly because the inputs are small while the output
+    is large, and sizing partitions by input would put it all in one task.
+    """
+    n = buckets or winners.sparkSession.sparkContext.defaultParallelism
+    join_keys = ["station_id", "min_days", "_salt"]
+    salted_series = station_series.withColumn("_salt", F.pmod(F.xxhash64("year", "doy"), F.lit(n)).cast("int"))
+    copies = winners.select(*key, "station_id", "min_days").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    joined = salted_series.repartition(n, *join_keys).join(copies.repartition(n, *join_keys), join_keys)
+    return joined.select(*key, *SERIES_COLUMNS)
 
 
 def selected_series(winners: DataFrame, series: DataFrame, profile: DataFrame, key: list[str],

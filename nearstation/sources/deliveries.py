@@ -91,17 +91,42 @@ class CurrentDailyTable:
         self.spark = spark
         self.path = path
 
-    def upsert(self, deliveries: DataFrame, epoch: int) -> None:
-        """Apply delivered rows (``obs_date`` already a valid date) as ``epoch``."""
-        reduced = latest_per_station_day(deliveries).withColumn("epoch", F.lit(int(epoch)).cast("long"))
+    @property
+    def _epochs_path(self) -> str:
+        return f"{self.path}/_epochs"
+
+    def _write_partition(self, df: DataFrame, path: str, epoch: int) -> None:
         (
-            reduced.write.mode("overwrite")
+            df.withColumn("epoch", F.lit(int(epoch)).cast("long"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("epoch")
-            .parquet(self.path)
+            .parquet(path)
         )
 
+    def upsert(self, deliveries: DataFrame, epoch: int) -> None:
+        """Apply delivered rows (``obs_date`` already a valid date) as ``epoch``.
+
+        The epoch's rows are written first and the epoch is recorded after,
+        so an epoch is only counted once its rows are complete.
+        """
+        self._write_partition(latest_per_station_day(deliveries), f"{self.path}/rows", epoch)
+        marker = self.spark.range(1).select(F.lit(int(epoch)).cast("long").alias("applied"))
+        self._write_partition(marker, self._epochs_path, epoch)
+
+    def epochs(self) -> list[int]:
+        """The recorded epochs: one small row each."""
+        return sorted(r.applied for r in self.spark.read.parquet(self._epochs_path).select("applied").collect())
+
     def read(self) -> DataFrame:
-        """One row per (station_id, obs_date) with its current values."""
-        stored = self.spark.read.parquet(self.path).drop("epoch")
+        """One row per (station_id, obs_date) with its current values.
+
+        With a single recorded epoch the stored rows are already one per
+        station-day and are returned as they are; otherwise epochs are
+        merged with the latest-delivery rule.
+        """
+        recorded = self.epochs()
+        stored = self.spark.read.parquet(f"{self.path}/rows").where(F.col("epoch").isin(recorded)).drop("epoch")
+        if len(recorded) == 1:
+            return stored.select(*CURRENT_COLUMNS)
         return latest_per_station_day(stored).select(*CURRENT_COLUMNS)
