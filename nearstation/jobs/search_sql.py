@@ -178,3 +178,116 @@ SELECT c.station_id, c.name, c.latitude, c.longitude, v.earliest_year, v.latest_
 FROM (SELECT DISTINCT station_id, name, latitude, longitude FROM catalog
       WHERE last_year >= {AS_OF_YEAR} - 1 AND first_year <= 1900) c
 JOIN verdict v ON v.station_id = c.station_id"""
+
+
+def _requests_sql(first_year: str = "first_year", last_base_year: str = "last_base_year",
+                  own_thresholds: bool = True, radius: str = "radius_deg") -> str:
+    """Resolved requests with the given threshold expressions."""
+    def own(col: str, default: str) -> str:
+        return f"coalesce({col}, {default})" if own_thresholds else default
+    r = f"coalesce(CAST({radius} AS DOUBLE), 3.0)" if own_thresholds or radius != "radius_deg" else "3.0"
+    return f"""
+  SELECT request_id, ref_latitude, ref_longitude, {r} AS radius_deg,
+         {own(first_year, "1900") if first_year == "first_year" else first_year} AS first_year,
+         {own("min_days", "15")} AS min_days, {own("recent_years", "5")} AS recent_years,
+         least({own("trend_years", "25")}, 30) AS trend_years,
+         {own(last_base_year, "1955") if last_base_year == "last_base_year" else last_base_year} AS last_base_year,
+         {own("base_years", "30")} AS base_years,
+         coalesce(ref_latitude IS NOT NULL AND ref_longitude IS NOT NULL
+                  AND NOT isnan(ref_latitude) AND NOT isnan(ref_longitude)
+                  AND ref_latitude BETWEEN -90 AND 90 AND ref_longitude BETWEEN -180 AND 180
+                  AND {r} > 0 AND NOT isnan({r}), false) AS valid"""
+
+
+def _winners_sql(requests_body: str, key: str, documented: bool = False) -> str:
+    """CTEs ending in ``winners`` for resolved requests keyed by ``key`` (comma-separated columns)."""
+    k = [c.strip() for c in key.split(",")]
+    on = " AND ".join(f"r.{c} = c.{c}" for c in k)
+    rk = ", ".join(f"r.{c}" for c in k)
+    ck = ", ".join(f"c.{c}" for c in k)
+    complete = "k.min_valid_days" if documented else "k.min_tmax_days"
+    if documented:
+        counts = f"""count(k.year) FILTER (WHERE k.year BETWEEN {AS_OF_YEAR} - 30 AND {AS_OF_YEAR} - 1) AS n_trend,
+           count(k.year) FILTER (WHERE k.year BETWEEN {AS_OF_YEAR} - r.recent_years AND {AS_OF_YEAR} - 1) AS n_recent"""
+        ok = "n_recent >= greatest(recent_years, 0) AND n_trend >= trend_years AND n_base >= base_years"
+    else:
+        counts = f"""count(k.year) FILTER (WHERE k.year >= {AS_OF_YEAR} - r.trend_years) AS n_trend,
+           0 AS n_recent"""
+        ok = "n_years > recent_years AND n_trend > trend_years AND n_base > base_years"
+    return CATALOG_CTE + "," + PROFILE_CTE + f""",
+requests AS ({requests_body}
+),
+pairs AS (
+  SELECT DISTINCT {rk}, c.station_id, c.name, c.latitude, c.longitude, r.ref_latitude, r.ref_longitude
+  FROM requests r
+  JOIN (SELECT DISTINCT station_id, name, latitude, longitude, first_year, last_year FROM catalog) c
+    ON abs(c.latitude - r.ref_latitude) < r.radius_deg AND abs(c.longitude - r.ref_longitude) < r.radius_deg
+   AND c.last_year >= {AS_OF_YEAR} - 1 AND c.first_year <= r.first_year
+  WHERE r.valid
+),
+candidates AS (
+  SELECT * FROM (
+    SELECT {key}, station_id, name, latitude, longitude, miles_from_ref,
+           CAST(row_number() OVER (PARTITION BY {key}
+                                   ORDER BY round(miles_from_ref, 6), station_id, latitude, longitude) AS INTEGER)
+             AS rank
+    FROM (SELECT *, {HAVERSINE} AS miles_from_ref FROM (SELECT *, {HAV_TERM} AS hav FROM pairs))
+  ) WHERE rank <= 50
+),
+judged AS (
+  SELECT *, has_data AND {ok} AS qualifies FROM (
+    SELECT {ck}, c.rank, c.station_id, c.name, c.latitude, c.longitude, c.miles_from_ref,
+           r.recent_years, r.trend_years, r.base_years, count(k.year) > 0 AS has_data,
+           CAST(min(k.year) AS INTEGER) AS earliest_year, CAST(max(k.year) AS INTEGER) AS latest_year,
+           count(k.year) AS n_years,
+           count(k.year) FILTER (WHERE k.year BETWEEN r.first_year AND r.last_base_year) AS n_base,
+           {counts}
+    FROM candidates c
+    JOIN requests r ON {on}
+    LEFT JOIN profile k
+      ON k.station_id = c.station_id AND ((k.n_months = 12 AND {complete} >= r.min_days) OR k.is_latest)
+    GROUP BY ALL
+  )
+),
+winners AS (
+  SELECT * FROM judged WHERE qualifies QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY rank) = 1
+)"""
+
+
+LOAD_NEAREST_DOCUMENTED_SQL = "WITH" + _winners_sql(_requests_sql() + "\n  FROM search_requests", "request_id",
+                                                     documented=True) + """
+SELECT r.request_id,
+       CASE WHEN w.request_id IS NOT NULL THEN 'found'
+            WHEN EXISTS (SELECT 1 FROM candidates c WHERE c.request_id = r.request_id) THEN 'none_qualified'
+            ELSE 'no_candidates' END AS outcome,
+       w.station_id, w.name, w.earliest_year, w.latest_year, w.n_years, w.latitude, w.longitude,
+       r.ref_latitude, r.ref_longitude, w.miles_from_ref
+FROM requests r LEFT JOIN winners w ON w.request_id = r.request_id"""
+
+COMPARE_POLICIES_SQL = "WITH" + _winners_sql(
+    _requests_sql(own_thresholds=False).replace("SELECT request_id,", "SELECT request_id, 'a' AS policy,")
+    + "\n  FROM search_requests\n  UNION ALL"
+    + _requests_sql("1940", "1980", own_thresholds=False).replace("SELECT request_id,", "SELECT request_id, 'b' AS policy,")
+    + "\n  FROM search_requests",
+    "request_id, policy",
+) + """
+SELECT s.request_id, a.station_id AS station_a, a.miles_from_ref AS miles_a,
+       b.station_id AS station_b, b.miles_from_ref AS miles_b,
+       coalesce(a.station_id = b.station_id, false) AS same_station
+FROM search_requests s
+LEFT JOIN winners a ON a.request_id = s.request_id AND a.policy = 'a'
+LEFT JOIN winners b ON b.request_id = s.request_id AND b.policy = 'b'"""
+
+EXPAND_RADIUS_SEARCH_SQL = "WITH" + _winners_sql(
+    "SELECT * REPLACE (step_radius AS radius_deg) FROM ("
+    + _requests_sql(radius="NULL").replace("SELECT request_id,", "SELECT step, step_radius, request_id,")
+    + "\n  FROM search_requests CROSS JOIN (VALUES (0, 0.5::DOUBLE), (1, 1.0::DOUBLE), (2, 2.0::DOUBLE), (3, 3.0::DOUBLE), (4, 6.0::DOUBLE)) AS t(step, step_radius))",
+    "request_id, step",
+) + """
+SELECT s.request_id, f.radius_deg, f.station_id, f.rank, f.miles_from_ref
+FROM search_requests s
+LEFT JOIN (
+  SELECT w.request_id, r.radius_deg, w.station_id, w.rank, w.miles_from_ref
+  FROM winners w JOIN requests r ON r.request_id = w.request_id AND r.step = w.step
+  QUALIFY row_number() OVER (PARTITION BY w.request_id ORDER BY w.step) = 1
+) f ON f.request_id = s.request_id"""

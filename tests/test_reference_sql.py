@@ -61,10 +61,15 @@ CASES = {
     "load_nearest": (search.load_nearest, search_sql.LOAD_NEAREST_SQL),
     "station_demand": (search.station_demand, search_sql.STATION_DEMAND_SQL),
     "qualified_stations": (search.qualified_stations, search_sql.QUALIFIED_STATIONS_SQL),
+    "load_nearest_documented": (search.load_nearest_documented, search_sql.LOAD_NEAREST_DOCUMENTED_SQL),
+    "compare_policies": (search.compare_policies, search_sql.COMPARE_POLICIES_SQL),
+    "expand_radius_search": (search.expand_radius_search, search_sql.EXPAND_RADIUS_SEARCH_SQL),
+    "selected_series": (search.selected_series, search_sql.SELECTED_SERIES_SQL),
 }
 
 # Searches whose winners only appear in the larger tables.
-LARGE_CASES = ["first_qualifying", "candidate_audit", "load_nearest", "station_demand", "qualified_stations"]
+LARGE_CASES = ["first_qualifying", "candidate_audit", "load_nearest", "station_demand", "qualified_stations",
+               "load_nearest_documented", "compare_policies", "expand_radius_search"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
