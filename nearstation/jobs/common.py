@@ -9,7 +9,7 @@ from nearstation.operators.catalog import tmax_catalog
 from nearstation.plans.catalog_build import joined_metadata
 from nearstation.plans.search import record_profile
 from nearstation.policy import AS_CODED
-from nearstation.sources.deliveries import current_records
+from nearstation.sources.deliveries import current_records, current_records_by_year
 from nearstation.sources.metadata import scan_inventory, scan_stations
 
 
@@ -20,9 +20,10 @@ class Inputs:
         self.spark = spark
         self.dir = tables_dir
 
-    def table(self, name: str) -> DataFrame:
-        spread = {"daily_rows": ["station_id", "obs_date"], "station_files": True}.get(name, False)
-        return read_table(self.spark, self.dir, name, spread=spread)
+    def table(self, name: str, spread: bool = True) -> DataFrame:
+        """An input table; the two large ones are spread over task slots when under-split."""
+        large = name in ("daily_rows", "station_files")
+        return read_table(self.spark, self.dir, name, spread=spread and large)
 
     def stations(self) -> DataFrame:
         return scan_stations(self.table("station_lines"))
@@ -39,5 +40,9 @@ class Inputs:
     def current(self) -> DataFrame:
         return current_records(self.table("daily_rows"))
 
+    def current_by_year(self) -> DataFrame:
+        """Current records distributed by (station_id, year), for per-year work."""
+        return current_records_by_year(self.table("daily_rows", spread=False))
+
     def profile(self, semantics: str = AS_CODED) -> DataFrame:
-        return record_profile(self.current(), semantics)
+        return record_profile(self.current_by_year(), semantics)

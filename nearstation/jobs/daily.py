@@ -17,7 +17,7 @@ DEFAULT = QualityPolicy()
 
 
 def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.daily_series(Inputs(spark, tables_dir).current())
+    return cleaning.daily_series(Inputs(spark, tables_dir).current_by_year())
 
 
 def merge_daily_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def dropped_years_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the clean series partitioned by station and return it read back."""
-    rows = Inputs(spark, tables_dir).table("daily_rows")
+    rows = Inputs(spark, tables_dir).table("daily_rows", spread=False)
     return daily.write_clean_daily(rows, new_run_dir(spark, "clean_daily"), DEFAULT.min_days)
 
 

@@ -86,14 +86,14 @@ def selected_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     profile = inp.profile()
     plan = search.plan_search(_requests(inp), inp.catalog(), profile, as_of_year=current_year())
-    return plan.series(daily_series(inp.current()), profile)
+    return plan.series(daily_series(inp.current_by_year()), profile)
 
 
 def load_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship search: writes every search table and returns one result row per request."""
     inp = Inputs(spark, tables_dir)
     out = new_run_dir(spark, "load_nearest")
-    return search.load_nearest(inp.table("search_requests"), inp.catalog(), inp.table("daily_rows"), out,
+    return search.load_nearest(inp.table("search_requests"), inp.catalog(), inp.table("daily_rows", spread=False), out,
                                as_of_year=current_year())
 
 

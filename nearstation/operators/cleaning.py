@@ -18,9 +18,13 @@ TEMPERATURES = ["tmax", "tmin", "tmid"]
 
 
 def null_sentinels(current: DataFrame) -> DataFrame:
-    """``tmax``/``tmin`` as doubles in tenths, with ``-9999`` and null as null; no row dropped."""
+    """``tmax``/``tmin`` as doubles in tenths, with ``-9999`` and null as null; no row dropped.
+
+    A ``year`` column already present is carried along unchanged.
+    """
+    carried = ["year"] if "year" in current.columns else []
     return current.select(
-        "station_id", "obs_date",
+        "station_id", "obs_date", *carried,
         clear_sentinel(F.col("tmax")).alias("tmax"),
         clear_sentinel(F.col("tmin")).alias("tmin"),
     )
@@ -37,11 +41,15 @@ def convert_units(df: DataFrame) -> DataFrame:
 
 
 def calendar_parts(df: DataFrame) -> DataFrame:
-    """Replace ``obs_date`` by year, month, day of month and day of year."""
+    """Replace ``obs_date`` by year, month, day of month and day of year.
+
+    An existing ``year`` column is kept as it is, so a distribution by
+    (station_id, year) set up upstream still holds for later groupings.
+    """
     d = F.col("obs_date")
     return df.select(
         "station_id",
-        F.year(d).alias("year"),
+        F.col("year") if "year" in df.columns else F.year(d).alias("year"),
         F.month(d).alias("month"),
         F.dayofmonth(d).alias("day"),
         F.dayofyear(d).alias("doy"),

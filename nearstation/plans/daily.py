@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from nearstation.io import write_parquet
 from nearstation.operators.cleaning import SERIES_COLUMNS, clean_series, daily_series
 from nearstation.policy import AS_CODED
-from nearstation.sources.deliveries import current_records
+from nearstation.sources.deliveries import current_records_by_year
 from nearstation.sources.station_files import scan_daily
 
 
 def clean_daily(daily_rows: DataFrame, min_days: int = 15, semantics: str = AS_CODED) -> DataFrame:
     """Every station's clean °F series from the current records, complete years plus the latest."""
-    return clean_series(daily_series(current_records(daily_rows)), min_days, semantics)
+    return clean_series(daily_series(current_records_by_year(daily_rows)), min_days, semantics)
 
 
 def write_clean_daily(daily_rows: DataFrame, out_dir: str, min_days: int = 15) -> DataFrame:

@@ -19,7 +19,7 @@ from nearstation.operators import selection, spatial
 from nearstation.operators.catalog import searchable_stations
 from nearstation.operators.cleaning import daily_series, monthly_valid_counts, station_year_profile
 from nearstation.policy import AS_CODED, DOCUMENTED, QualityPolicy, current_year
-from nearstation.sources.deliveries import current_records
+from nearstation.sources.deliveries import current_records_by_year
 
 RESULT_COLUMNS = [
     "request_id", "outcome", "station_id", "name", "earliest_year", "latest_year", "n_years",
@@ -110,7 +110,7 @@ def load_nearest(search_requests: DataFrame, catalog: DataFrame, daily_rows: Dat
     y = current_year() if as_of_year is None else as_of_year
     key = ["request_id"]
     requests = write_parquet(spatial.build_requests(search_requests, policy), f"{out_dir}/requests")
-    profile = write_parquet(record_profile(current_records(daily_rows), policy.semantics), f"{out_dir}/station_years")
+    profile = write_parquet(record_profile(current_records_by_year(daily_rows), policy.semantics), f"{out_dir}/station_years")
     plan = plan_search(requests, catalog, profile, key=key, semantics=policy.semantics, as_of_year=y,
                        max_candidates=policy.max_candidates, trend_window=policy.trend_window)
     judged = write_parquet(plan.judged, f"{out_dir}/candidates")
@@ -123,7 +123,7 @@ def load_nearest(search_requests: DataFrame, catalog: DataFrame, daily_rows: Dat
     write_parquet(winners.select(*key, "station_id", "min_days"), f"{out_dir}/selected_stations")
     chosen = winners.select("station_id").distinct()
     chosen_rows = daily_rows.join(chosen, "station_id", "left_semi")
-    write_parquet(plan.chosen_series(daily_series(current_records(chosen_rows)), profile), f"{out_dir}/chosen_series")
+    write_parquet(plan.chosen_series(daily_series(current_records_by_year(chosen_rows)), profile), f"{out_dir}/chosen_series")
     return write_parquet(plan.results().select(*RESULT_COLUMNS), f"{out_dir}/results")
 
 

@@ -29,16 +29,19 @@ def with_parsed_date(daily_rows: DataFrame) -> DataFrame:
     return daily_rows.withColumn("obs_date", strict_date(F.col("obs_date")))
 
 
-def latest_per_station_day(deliveries: DataFrame) -> DataFrame:
+def latest_per_station_day(deliveries: DataFrame, extra_keys: tuple[str, ...] = (),
+                           values: tuple[str, ...] = tuple(VALUE_COLUMNS)) -> DataFrame:
     """One row per (station_id, obs_date): the latest delivery, taken whole.
 
     A single ``max`` over a struct led by the ordering columns; it runs as a
     partial aggregate before the shuffle, so replays and a station holding
-    a large share of the rows are reduced map-side.
+    a large share of the rows are reduced map-side. ``extra_keys`` are
+    columns that depend on the station-day only (such as its year).
     """
-    latest = F.max(F.struct(*ORDER_COLUMNS, *VALUE_COLUMNS)).alias("latest")
-    reduced = deliveries.groupBy(*KEY_COLUMNS).agg(latest)
-    return reduced.select(*KEY_COLUMNS, *[F.col(f"latest.{c}").alias(c) for c in VALUE_COLUMNS + ORDER_COLUMNS])
+    keys = [*KEY_COLUMNS, *extra_keys]
+    latest = F.max(F.struct(*ORDER_COLUMNS, *values)).alias("latest")
+    reduced = deliveries.groupBy(*keys).agg(latest)
+    return reduced.select(*keys, *[F.col(f"latest.{c}").alias(c) for c in [*values, *ORDER_COLUMNS]])
 
 
 def current_records(daily_rows: DataFrame) -> DataFrame:
@@ -53,6 +56,23 @@ def current_records(daily_rows: DataFrame) -> DataFrame:
     return merged.select(*CURRENT_COLUMNS)
 
 
+def current_records_by_year(daily_rows: DataFrame, partitions: int | None = None,
+                            values: tuple[str, ...] = ("tmax", "tmin")) -> DataFrame:
+    """The current records with a ``year`` column, hash-distributed by (station_id, year).
+
+    Every later per-station-year step (monthly counts, the year profile,
+    keeping complete years) groups by keys that include station and year,
+    so this single exchange serves the merge and all of them. A station
+    holding many rows is still spread over its years. Only the ``values``
+    columns are carried, by default the two temperatures the series uses.
+    """
+    n = partitions or int(daily_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    valid = daily_rows.where(strict_date(F.col("obs_date")).isNotNull())
+    clustered = valid.withColumn("year", F.substring("obs_date", 1, 4).cast("int")).repartition(n, "station_id", "year")
+    merged = latest_per_station_day(clustered, ("year",), values).withColumn("obs_date", F.col("obs_date").cast("date"))
+    return merged.select("station_id", "obs_date", *values, "batch_id", "loaded_at", "year")
+
+
 def quarantine(daily_rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Failing rows with their reasons: ``unknown_station`` and/or ``bad_date``.
 
