@@ -51,9 +51,13 @@ def current_records(daily_rows: DataFrame) -> DataFrame:
     one with the date, so an input already distributed by
     (station_id, obs_date) needs no further exchange.
     """
+    return latest_valid_deliveries(daily_rows).select(*CURRENT_COLUMNS)
+
+
+def latest_valid_deliveries(daily_rows: DataFrame) -> DataFrame:
+    """Per station-day with a valid date, the latest delivery, keeping its ordering columns."""
     valid = daily_rows.where(strict_date(F.col("obs_date")).isNotNull())
-    merged = latest_per_station_day(valid).withColumn("obs_date", F.col("obs_date").cast("date"))
-    return merged.select(*CURRENT_COLUMNS)
+    return latest_per_station_day(valid).withColumn("obs_date", F.col("obs_date").cast("date"))
 
 
 def current_records_by_year(daily_rows: DataFrame, partitions: int | None = None,
@@ -116,21 +120,16 @@ class CurrentDailyTable:
         return f"{self.path}/_epochs"
 
     def _write_partition(self, df: DataFrame, path: str, epoch: int) -> None:
-        (
-            df.withColumn("epoch", F.lit(int(epoch)).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(path)
-        )
+        """Replace the folder ``<path>/epoch=<n>`` with ``df``; other epochs are untouched."""
+        df.write.mode("overwrite").parquet(f"{path}/epoch={int(epoch)}")
 
-    def upsert(self, deliveries: DataFrame, epoch: int) -> None:
-        """Apply delivered rows (``obs_date`` already a valid date) as ``epoch``.
+    def upsert(self, delivered_rows: DataFrame, epoch: int) -> None:
+        """Apply delivered rows as ``epoch``; rows whose date is not valid are left out.
 
         The epoch's rows are written first and the epoch is recorded after,
         so an epoch is only counted once its rows are complete.
         """
-        self._write_partition(latest_per_station_day(deliveries), f"{self.path}/rows", epoch)
+        self._write_partition(latest_valid_deliveries(delivered_rows), f"{self.path}/rows", epoch)
         marker = self.spark.range(1).select(F.lit(int(epoch)).cast("long").alias("applied"))
         self._write_partition(marker, self._epochs_path, epoch)
 

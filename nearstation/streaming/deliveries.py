@@ -37,7 +37,7 @@ def start_current_daily(stream: DataFrame, table: CurrentDailyTable, checkpoint_
     the day it describes.
     """
     def apply(batch: DataFrame, epoch: int) -> None:
-        table.upsert(_valid(batch), epoch)
+        table.upsert(batch, epoch)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -51,9 +51,8 @@ def start_station_verdicts(stream: DataFrame, table: CurrentDailyTable, verdicts
     y = current_year() if as_of_year is None else as_of_year
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        valid = _valid(batch)
-        table.upsert(valid, epoch)
-        touched = valid.select("station_id").distinct()
+        table.upsert(batch, epoch)
+        touched = _valid(batch).select("station_id").distinct()
         current = table.read().join(touched, "station_id", "left_semi")
         verdicts.write(station_verdict(record_profile(current, policy.semantics), policy, y), epoch)
 

@@ -20,13 +20,8 @@ class LatestPerKeyTable:
         self.key = key
 
     def write(self, df: DataFrame, epoch: int) -> None:
-        (
-            df.withColumn("epoch", F.lit(int(epoch)).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(self.path)
-        )
+        """Replace the folder ``epoch=<n>`` with ``df``; other epochs are untouched."""
+        df.write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch)}")
 
     def read(self) -> DataFrame:
         stored = self.spark.read.parquet(self.path)
