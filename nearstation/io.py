@@ -3,39 +3,36 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str,
-               spread: bool | Sequence[str] = False) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read the Parquet table ``<tables_dir>/<name>.parquet``.
 
     With ``spread``, an input stored in fewer splits than the cluster has
-    task slots is redistributed first (see ``spread_input``); a list of
-    columns hash-distributes it by those columns.
+    task slots is redistributed first (see ``spread_input``).
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    if not spread:
-        return df
-    return spread_input(df, *([] if spread is True else list(spread)))
+    return spread_input(df) if spread else df
 
 
-def spread_input(df: DataFrame, *by: str) -> DataFrame:
-    """Redistribute ``df`` when it has fewer partitions than task slots.
+def spread_input(df: DataFrame) -> DataFrame:
+    """Redistribute ``df`` evenly when it has fewer partitions than task slots.
 
     A large table held in one file with one row group is scanned by a single
     task, which would then also run every per-row expression and the
-    map-side aggregation. Hash-distributing by the key of the next
-    aggregation (``by``) lets that aggregation reuse the distribution, so
-    the spread costs no extra exchange. Inputs that already arrive in many
-    splits are returned unchanged, so on a cluster this adds no shuffle.
+    map-side aggregation. Rows are spread by a per-row id, so the spread is
+    even however skewed the keys are (copies of one row included), and the
+    aggregations downstream still reduce copies before their own exchange.
+    Inputs that already arrive in many splits are returned unchanged, so on
+    a cluster this adds no shuffle.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
-    return df.repartition(slots, *by) if by else df.repartition(slots)
+    return df.withColumn("_row", F.monotonically_increasing_id()).repartition(slots, "_row").drop("_row")
 
 
 def shared_dir(spark: SparkSession) -> str:

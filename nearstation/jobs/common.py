@@ -21,14 +21,9 @@ class Inputs:
         self.dir = tables_dir
 
     def table(self, name: str, spread: bool = True) -> DataFrame:
-        """An input table; the two large ones are spread over task slots when under-split.
-
-        Spreading hashes on each table's natural key: for the delivery log
-        that is also the key its merge groups by, and hashing (unlike
-        round-robin) needs no sort before the exchange.
-        """
-        keys = {"daily_rows": ["station_id", "obs_date"], "station_files": ["file_name", "line_no"]}.get(name)
-        return read_table(self.spark, self.dir, name, spread=keys if (spread and keys) else False)
+        """An input table; the two large ones are spread over task slots when under-split."""
+        large = name in ("daily_rows", "station_files")
+        return read_table(self.spark, self.dir, name, spread=spread and large)
 
     def stations(self) -> DataFrame:
         return scan_stations(self.table("station_lines"))
@@ -47,7 +42,7 @@ class Inputs:
 
     def current_by_year(self) -> DataFrame:
         """Current records distributed by (station_id, year), for per-year work."""
-        return current_records_by_year(self.table("daily_rows", spread=False))
+        return current_records_by_year(self.table("daily_rows"))
 
     def profile(self, semantics: str = AS_CODED) -> DataFrame:
         return record_profile(self.current_by_year(), semantics)

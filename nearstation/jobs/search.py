@@ -12,6 +12,7 @@ from nearstation.operators.catalog import searchable_stations
 from nearstation.operators.cleaning import daily_series
 from nearstation.plans import search, variants
 from nearstation.policy import DOCUMENTED, QualityPolicy, current_year
+from nearstation.sources.deliveries import current_records_by_year
 
 KEY = ["request_id"]
 
@@ -86,14 +87,16 @@ def selected_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     profile = inp.profile()
     plan = search.plan_search(_requests(inp), inp.catalog(), profile, as_of_year=current_year())
-    return plan.series(daily_series(inp.current_by_year()), profile)
+    chosen = plan.winners.select("station_id").distinct()
+    rows = inp.table("daily_rows").join(chosen, "station_id", "left_semi")
+    return plan.series(daily_series(current_records_by_year(rows)), profile)
 
 
 def load_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship search: writes every search table and returns one result row per request."""
     inp = Inputs(spark, tables_dir)
     out = new_run_dir(spark, "load_nearest")
-    return search.load_nearest(inp.table("search_requests"), inp.catalog(), inp.table("daily_rows", spread=False), out,
+    return search.load_nearest(inp.table("search_requests"), inp.catalog(), inp.table("daily_rows"), out,
                                as_of_year=current_year())
 
 

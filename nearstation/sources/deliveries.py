@@ -60,20 +60,19 @@ def latest_valid_deliveries(daily_rows: DataFrame) -> DataFrame:
     return latest_per_station_day(valid).withColumn("obs_date", F.col("obs_date").cast("date"))
 
 
-def current_records_by_year(daily_rows: DataFrame, partitions: int | None = None,
-                            values: tuple[str, ...] = ("tmax", "tmin")) -> DataFrame:
-    """The current records with a ``year`` column, hash-distributed by (station_id, year).
-
-    Every later per-station-year step (monthly counts, the year profile,
-    keeping complete years) groups by keys that include station and year,
-    so this single exchange serves the merge and all of them. A station
-    holding many rows is still spread over its years. Only the ``values``
-    columns are carried, by default the two temperatures the series uses.
+def current_records_by_year(daily_rows: DataFrame, values: tuple[str, ...] = ("tmax", "tmin")) -> DataFrame:
+    """The current records with a ``year`` column, for per-station-year work.
+
+    The year is read from the date text and added to the merge key, so it
+    is available without re-deriving it and later groupings by station and
+    year can use it directly. The merge stays an ordinary aggregate, so
+    copies of a row are reduced map-side before any exchange, however many
+    there are. Only the ``values`` columns are carried, by default the two
+    temperatures the series uses.
     """
-    n = partitions or int(daily_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     valid = daily_rows.where(strict_date(F.col("obs_date")).isNotNull())
-    clustered = valid.withColumn("year", F.substring("obs_date", 1, 4).cast("int")).repartition(n, "station_id", "year")
-    merged = latest_per_station_day(clustered, ("year",), values).withColumn("obs_date", F.col("obs_date").cast("date"))
+    with_year = valid.withColumn("year", F.substring("obs_date", 1, 4).cast("int"))
+    merged = latest_per_station_day(with_year, ("year",), values).withColumn("obs_date", F.col("obs_date").cast("date"))
     return merged.select("station_id", "obs_date", *values, "batch_id", "loaded_at", "year")
 
 
