@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nearstation.io import new_run_dir, write_parquet
 from nearstation.jobs.common import Inputs

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nearstation.functions.geo import haversine_miles
 from nearstation.operators import catalog as cat
-from nearstation.operators import cleaning, quality, selection, spatial
+from nearstation.operators import cleaning, quality, spatial
 from nearstation.plans.search import plan_search
 from nearstation.policy import AS_CODED, DOCUMENTED, QualityPolicy
 from nearstation.sources.station_files import scan_daily
