@@ -28,6 +28,7 @@ def _plan(spark: SparkSession, tables_dir: str, semantics: str = "as_coded") ->
 
 
 def build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each search request with its thresholds resolved and its validity marked."""
     return _requests(Inputs(spark, tables_dir))
 
 
@@ -40,6 +41,7 @@ def filter_bounding_box(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_points_in_box(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid requests paired with the eligible catalog stations in their box."""
     inp = Inputs(spark, tables_dir)
     stations = searchable_stations(inp.catalog(), current_year())
     pairs = spatial.box_pairs(_requests(inp), stations, KEY).where(F.col("min_first_year") <= F.col("first_year"))
@@ -47,43 +49,52 @@ def join_points_in_box(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pair_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Great-circle miles for every eligible request-station pair."""
     inp = Inputs(spark, tables_dir)
     stations = searchable_stations(inp.catalog(), current_year())
     return search.eligible_pairs(_requests(inp), stations, KEY)
 
 
 def nearest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's 50 nearest eligible stations, ranked before any quality check."""
     return _plan(spark, tables_dir).candidates.select(*KEY, *spatial.CANDIDATE_COLUMNS)
 
 
 def closest_with_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's candidate list led by its reference-point row."""
     plan = _plan(spark, tables_dir)
     return spatial.closest_with_reference(plan.requests, plan.candidates.select(*KEY, *spatial.CANDIDATE_COLUMNS), KEY)
 
 
 def first_qualifying(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's nearest candidate that passes all gates under its own thresholds."""
     return _plan(spark, tables_dir).winners.select(*KEY, *spatial.CANDIDATE_COLUMNS)
 
 
 def find_missing_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates whose station has no current daily records."""
     inp = Inputs(spark, tables_dir)
     plan = search.plan_search(_requests(inp), inp.catalog(), inp.profile(), as_of_year=current_year())
     return selection.find_missing_stations(plan.candidates, inp.current(), KEY)
 
 
 def search_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible stations, candidates, stations checked and the outcome of every request."""
     return _plan(spark, tables_dir).summary()
 
 
 def candidate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate checked up to the winner, with its status and gate flags."""
     return _plan(spark, tables_dir).audit()
 
 
 def station_information(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The selection record of every request: chosen station, record span and distance."""
     return _plan(spark, tables_dir).information()
 
 
 def selected_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean daily series of each request's chosen station, tagged with the request."""
     inp = Inputs(spark, tables_dir)
     profile = inp.profile()
     plan = search.plan_search(_requests(inp), inp.catalog(), profile, as_of_year=current_year())
@@ -101,26 +112,31 @@ def load_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_nearest_documented(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest-qualifying-station search under the documented quality rules."""
     plan = _plan(spark, tables_dir, DOCUMENTED)
     return plan.results().select(*search.RESULT_COLUMNS)
 
 
 def compare_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chosen station under the default and a looser baseline policy, side by side."""
     inp = Inputs(spark, tables_dir)
     return variants.compare_policies(inp.table("search_requests"), inp.catalog(), inp.profile(), current_year())
 
 
 def expand_radius_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each request, the first radius in 0.5, 1, 2, 3, 6 degrees that finds a station."""
     inp = Inputs(spark, tables_dir)
     return variants.expand_radius_search(inp.table("search_requests"), inp.catalog(), inp.profile(),
                                          as_of_year=current_year())
 
 
 def station_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many requests each chosen station serves, to size caching and series fan-out."""
     plan = _plan(spark, tables_dir)
     return variants.station_demand(plan.results())
 
 
 def qualified_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searchable catalog stations passing all gates under the default policy: a serving table."""
     inp = Inputs(spark, tables_dir)
     return variants.qualified_stations(inp.catalog(), inp.profile(), QualityPolicy(), current_year())

@@ -23,6 +23,7 @@ def _schema(spark: SparkSession, tables_dir: str, name: str):
 
 
 def stream_daily_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current daily table kept up to date from a stream of delivery files."""
     out = new_run_dir(spark, "stream_daily_deliveries")
     stream = delivery_stream(spark, tables_dir, _schema(spark, tables_dir, "daily_rows"), "daily_rows.parquet")
     table = CurrentDailyTable(spark, f"{out}/current_daily")
@@ -31,6 +32,7 @@ def stream_daily_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_station_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station verdicts re-judged for the stations each delivery micro-batch touches."""
     out = new_run_dir(spark, "stream_station_verdicts")
     stream = delivery_stream(spark, tables_dir, _schema(spark, tables_dir, "daily_rows"), "daily_rows.parquet")
     table = CurrentDailyTable(spark, f"{out}/current_daily")
@@ -40,6 +42,7 @@ def stream_station_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search requests answered as they arrive, against the static catalog and verdicts."""
     out = new_run_dir(spark, "stream_search_requests")
     inp = Inputs(spark, tables_dir)
     catalog = write_parquet(inp.catalog(), f"{out}/catalog")
