@@ -19,18 +19,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
 
 
 def spread_input(df: DataFrame) -> DataFrame:
-    """Redistribute ``df`` evenly when it has fewer partitions than task slots.
+    """Redistribute ``df`` evenly when it is stored in fewer files than there are task slots.
 
     A large table held in one file with one row group is scanned by a single
     task, which would then also run every per-row expression and the
     map-side aggregation. Rows are spread by a per-row id, so the spread is
     even however skewed the keys are (copies of one row included), and the
     aggregations downstream still reduce copies before their own exchange.
-    Inputs that already arrive in many splits are returned unchanged, so on
-    a cluster this adds no shuffle.
+    Tables stored as many files are returned unchanged, so on a cluster
+    this adds no shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext (Spark Connect): leave the input as it is
+        return df
+    if len(df.inputFiles()) >= slots:
         return df
     return df.withColumn("_row", F.monotonically_increasing_id()).repartition(slots, "_row").drop("_row")
 
@@ -39,7 +42,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            path = None
     if not path:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     return path.rstrip("/")

@@ -93,21 +93,39 @@ def chosen_station_series(winners: DataFrame, series: DataFrame, profile: DataFr
     return series.join(kept, ["station_id", "year"]).select("min_days", *SERIES_COLUMNS)
 
 
-def tag_series(winners: DataFrame, station_series: DataFrame, key: list[str], buckets: int | None = None) -> DataFrame:
+# Requests per salt bucket when one station's series fans out to many requests.
+REQUESTS_PER_BUCKET = 16
+
+
+def tag_series(winners: DataFrame, station_series: DataFrame, key: list[str], max_buckets: int | None = None) -> DataFrame:
     """Each request's rows of its winner's series; many requests may share one series.
 
-    The output is (requests sharing a station) x (that station's days), and
-    a popular station can own most of it. Each series row goes to one of
-    ``buckets`` salt buckets and each request is copied once per bucket, so
-    one station's fan-out is spread over ``buckets`` tasks. The bucket
-    count is fixed explicitly because the inputs are small while the output
-    is large, and sizing partitions by input would put it all in one task.
+    The output of one station is (its requests) x (its days). Its days are
+    bounded by the calendar, its requests are not, so a popular station's
+    requests are split into salt buckets and its series is copied once per
+    bucket: ``ceil(requests / 16)`` buckets, at most ``max_buckets`` (four
+    times the shuffle partition count by default, so that hashing buckets to
+    partitions leaves no partition with many of them). Stations chosen by
+    few requests get one bucket and no copies. Partition counts are set
+    explicitly because the inputs are small while the output is large.
     """
-    n = buckets or winners.sparkSession.sparkContext.defaultParallelism
-    join_keys = ["station_id", "min_days", "_salt"]
-    salted_series = station_series.withColumn("_salt", F.pmod(F.xxhash64("year", "doy"), F.lit(n)).cast("int"))
-    copies = winners.select(*key, "station_id", "min_days").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    joined = salted_series.repartition(n, *join_keys).join(copies.repartition(n, *join_keys), join_keys)
+    partitions = int(winners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max_buckets or 4 * partitions
+    pair = ["station_id", "min_days"]
+    chosen = winners.select(*key, *pair)
+    demand = chosen.groupBy(*pair).agg(
+        F.least(F.lit(n), F.ceil(F.count(F.lit(1)) / REQUESTS_PER_BUCKET)).cast("int").alias("_buckets")
+    )
+    salted_requests = chosen.join(demand, pair).withColumn(
+        "_salt", F.pmod(F.xxhash64(*key), F.col("_buckets")).cast("int")
+    )
+    copied_series = station_series.join(demand, pair).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))
+    )
+    join_keys = [*pair, "_salt"]
+    joined = copied_series.repartition(partitions, *join_keys).join(
+        salted_requests.repartition(partitions, *join_keys), join_keys
+    )
     return joined.select(*key, *SERIES_COLUMNS)
 
 

@@ -78,14 +78,24 @@ def eligible_pairs(requests: DataFrame, stations: DataFrame, key: list[str]) ->
 
 def plan_search(requests: DataFrame, catalog: DataFrame, profile: DataFrame, *,
                 key: list[str] | None = None, semantics: str = AS_CODED, as_of_year: int | None = None,
-                max_candidates: int = 50, trend_window: int = 30) -> SearchPlan:
-    """Build the lazy search over resolved requests (``build_requests`` rows)."""
+                max_candidates: int = 50, trend_window: int = 30, materialize: bool = False) -> SearchPlan:
+    """Build the search over resolved requests (``build_requests`` rows).
+
+    With ``materialize`` the judged candidates (at most ``max_candidates``
+    per request) are checkpointed to ``spark.checkpoint.dir``: the winners,
+    summary, audit and series all read that small stored table instead of
+    re-planning and re-running the whole search, and a lost executor
+    cannot send the search back to the raw tables.
+    """
     key = key or ["request_id"]
     y = current_year() if as_of_year is None else as_of_year
     stations = searchable_stations(catalog, y)
     pairs = eligible_pairs(requests, stations, key)
     candidates = spatial.rank_candidates(pairs, key, max_candidates, count_eligible=True)
     judged = selection.judge_candidates(candidates, requests, profile, key, semantics, y, trend_window)
+    if materialize:
+        judged = judged.checkpoint()
+        candidates = judged.select(*key, *spatial.CANDIDATE_COLUMNS, "n_eligible")
     winners = selection.first_qualifying(judged, key)
     return SearchPlan(requests, candidates, judged, winners, key, semantics)
 
@@ -112,7 +122,7 @@ def load_nearest(search_requests: DataFrame, catalog: DataFrame, daily_rows: Dat
     requests = write_parquet(spatial.build_requests(search_requests, policy), f"{out_dir}/requests")
     profile = write_parquet(record_profile(current_records_by_year(daily_rows), policy.semantics), f"{out_dir}/station_years")
     plan = plan_search(requests, catalog, profile, key=key, semantics=policy.semantics, as_of_year=y,
-                       max_candidates=policy.max_candidates, trend_window=policy.trend_window)
+                       max_candidates=policy.max_candidates, trend_window=policy.trend_window, materialize=False)
     judged = write_parquet(plan.judged, f"{out_dir}/candidates")
     winners = selection.first_qualifying(judged, key)
     cand_cols = [*key, *spatial.CANDIDATE_COLUMNS]
