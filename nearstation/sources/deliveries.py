@@ -103,24 +103,36 @@ def accepted(daily_rows: DataFrame, quarantined: DataFrame) -> DataFrame:
 class CurrentDailyTable:
     """The current station-day table, kept under ``path``.
 
-    Each upsert writes the latest delivery per station-day of its input as
-    the partition ``epoch=<n>``; rewriting an epoch replaces only that
-    partition, so re-running an epoch after a failure neither loses nor
-    doubles data. Reading merges all epochs with the same latest-delivery
-    rule, so the table always holds one current row per station-day.
+    Each upsert writes the latest delivery per station-day of its input
+    into the folder ``rows/epoch=<n>`` and then records the epoch;
+    rewriting an epoch replaces only that folder, so re-running an epoch
+    after a failure neither loses nor doubles data. Reading merges the
+    recorded epochs with the same latest-delivery rule, so the table always
+    holds one current row per station-day.
+
+    ``compact()`` folds everything recorded so far into a base under
+    ``bases/epoch=<n>`` (``n`` the last epoch it covers); later reads start
+    from the newest base and merge only the epochs after it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    @property
-    def _epochs_path(self) -> str:
-        return f"{self.path}/_epochs"
+    def _write(self, df: DataFrame, folder: str, epoch: int) -> None:
+        """Replace ``<path>/<folder>/epoch=<n>`` with ``df``; other epochs are untouched."""
+        df.write.mode("overwrite").parquet(f"{self.path}/{folder}/epoch={int(epoch)}")
 
-    def _write_partition(self, df: DataFrame, path: str, epoch: int) -> None:
-        """Replace the folder ``<path>/epoch=<n>`` with ``df``; other epochs are untouched."""
-        df.write.mode("overwrite").parquet(f"{path}/epoch={int(epoch)}")
+    def _record(self, folder: str, epoch: int) -> None:
+        marker = self.spark.range(1).select(F.lit(int(epoch)).cast("long").alias("applied"))
+        self._write(marker, folder, epoch)
+
+    def _recorded(self, folder: str) -> list[int]:
+        try:
+            rows = self.spark.read.parquet(f"{self.path}/{folder}").select("applied").collect()
+        except Exception:  # nothing recorded yet
+            return []
+        return sorted(r.applied for r in rows)
 
     def upsert(self, delivered_rows: DataFrame, epoch: int) -> None:
         """Apply delivered rows as ``epoch``; rows whose date is not valid are left out.
@@ -128,23 +140,54 @@ class CurrentDailyTable:
         The epoch's rows are written first and the epoch is recorded after,
         so an epoch is only counted once its rows are complete.
         """
-        self._write_partition(latest_valid_deliveries(delivered_rows), f"{self.path}/rows", epoch)
-        marker = self.spark.range(1).select(F.lit(int(epoch)).cast("long").alias("applied"))
-        self._write_partition(marker, self._epochs_path, epoch)
+        self._write(latest_valid_deliveries(delivered_rows), "rows", epoch)
+        self._record("_epochs", epoch)
 
     def epochs(self) -> list[int]:
         """The recorded epochs: one small row each."""
-        return sorted(r.applied for r in self.spark.read.parquet(self._epochs_path).select("applied").collect())
+        return self._recorded("_epochs")
+
+    def _sources(self) -> tuple[int | None, list[int]]:
+        """The newest base (last epoch it covers) and the recorded epochs after it."""
+        bases = self._recorded("_bases")
+        base = bases[-1] if bases else None
+        later = [e for e in self.epochs() if base is None or e > base]
+        return base, later
+
+    def _stored(self) -> tuple[DataFrame, int]:
+        """The stored rows of the newest base and later epochs, and how many sources they come from."""
+        base, later = self._sources()
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(f"{self.path}/bases/epoch={base}"))
+        if later:
+            rows = self.spark.read.parquet(f"{self.path}/rows")
+            parts.append(rows.where(F.col("epoch").isin(later)).drop("epoch"))
+        if not parts:
+            raise ValueError(f"nothing has been written to {self.path}")
+        stored = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return stored, len(later) + (base is not None)
 
     def read(self) -> DataFrame:
         """One row per (station_id, obs_date) with its current values.
 
-        With a single recorded epoch the stored rows are already one per
-        station-day and are returned as they are; otherwise epochs are
-        merged with the latest-delivery rule.
+        When a single source remains (one base or one epoch) its rows are
+        already one per station-day and are returned as they are.
         """
-        recorded = self.epochs()
-        stored = self.spark.read.parquet(f"{self.path}/rows").where(F.col("epoch").isin(recorded)).drop("epoch")
-        if len(recorded) == 1:
+        stored, sources = self._stored()
+        if sources == 1:
             return stored.select(*CURRENT_COLUMNS)
         return latest_per_station_day(stored).select(*CURRENT_COLUMNS)
+
+    def compact(self) -> None:
+        """Fold the newest base and all later epochs into a new base covering them."""
+        _, later = self._sources()
+        if not later:
+            return
+        self._write(self.read_with_order(), "bases", later[-1])
+        self._record("_bases", later[-1])
+
+    def read_with_order(self) -> DataFrame:
+        """Like ``read`` but keeping ``line_no``, which later merges need to break ties."""
+        stored, _ = self._stored()
+        return latest_per_station_day(stored)

@@ -65,3 +65,20 @@ def test_request_stream_equals_load_nearest(spark):
     stream = request_stream(spark, f"{work}/landing/*", requests.schema)
     start_search_answers(stream, catalog, profile, answers, f"{work}/ckpt").awaitTermination()
     compare_with_sql(answers.read(), duck(tables_dir), search_sql.LOAD_NEAREST_SQL)
+
+
+def test_compaction_keeps_the_current_table(spark):
+    tables_dir = data_dir("odd")
+    rows = spark.read.parquet(f"{tables_dir}/daily_rows.parquet")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, table = f"{work}/landing", CurrentDailyTable(spark, f"{work}/current")
+    cut = F.lit("2026-06-01").cast("timestamp")
+    _land(rows.where(F.col("loaded_at") < cut), landing, 2, "a")
+    start_current_daily(delivery_stream(spark, f"{landing}/*", rows.schema), table, f"{work}/ckpt").awaitTermination()
+    table.compact()
+    _land(rows.where(F.col("loaded_at") >= cut), landing, 2, "b")
+    start_current_daily(delivery_stream(spark, f"{landing}/*", rows.schema), table, f"{work}/ckpt").awaitTermination()
+    con = duck(tables_dir)
+    compare_with_sql(table.read(), con, daily_sql.MERGE_DAILY_DELIVERIES_SQL)
+    table.compact()
+    compare_with_sql(table.read(), con, daily_sql.MERGE_DAILY_DELIVERIES_SQL)
