@@ -24,7 +24,10 @@ def judge_candidates(candidates: DataFrame, requests: DataFrame, profile: DataFr
     Each distinct (station, thresholds) pair is judged once. ``has_data``
     is false for a station without current records; its flags are null.
     """
-    cand = candidates.join(requests.select(*key, *VERDICT_KEYS), key)
+    if set(VERDICT_KEYS) <= set(key):
+        cand = candidates
+    else:
+        cand = candidates.join(requests.select(*key, *VERDICT_KEYS), key)
     verdicts = judge_stations(profile, cand, semantics, as_of_year, trend_window)
     judged = cand.join(verdicts, ["station_id", *VERDICT_KEYS], "left")
     return judged.withColumn("has_data", F.col("qualifies").isNotNull())

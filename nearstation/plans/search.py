@@ -18,9 +18,12 @@ from nearstation.io import write_parquet
 from nearstation.operators import selection, spatial
 from nearstation.operators.catalog import searchable_stations
 from nearstation.operators.cleaning import daily_series, monthly_valid_counts, station_year_profile
-from nearstation.policy import AS_CODED, DOCUMENTED, QualityPolicy, current_year
+from nearstation.policy import AS_CODED, DOCUMENTED, VERDICT_KEYS, QualityPolicy, current_year
 from nearstation.sources.deliveries import current_records_by_year
 
+# What a search's answer depends on: the point, the box and the thresholds.
+SEARCH_COLUMNS = ["ref_latitude", "ref_longitude", "radius_deg", *VERDICT_KEYS]
+
 RESULT_COLUMNS = [
     "request_id", "outcome", "station_id", "name", "earliest_year", "latest_year", "n_years",
     "latitude", "longitude", "ref_latitude", "ref_longitude", "miles_from_ref",
@@ -72,7 +75,7 @@ def eligible_pairs(requests: DataFrame, stations: DataFrame, key: list[str]) ->
     """Requests paired with searchable stations in their box whose record starts early enough."""
     pairs = spatial.box_pairs(requests, stations, key).where(F.col("min_first_year") <= F.col("first_year"))
     return spatial.with_distance(pairs).select(
-        *key, "station_id", "name", "latitude", "longitude", "miles_from_ref"
+        *dict.fromkeys([*key, "station_id", "name", "latitude", "longitude", "miles_from_ref"])
     )
 
 
@@ -81,21 +84,29 @@ def plan_search(requests: DataFrame, catalog: DataFrame, profile: DataFrame, *,
                 max_candidates: int = 50, trend_window: int = 30, materialize: bool = False) -> SearchPlan:
     """Build the search over resolved requests (``build_requests`` rows).
 
-    With ``materialize`` the judged candidates (at most ``max_candidates``
-    per request) are checkpointed to ``spark.checkpoint.dir``: the winners,
-    summary, audit and series all read that small stored table instead of
-    re-planning and re-running the whole search, and a lost executor
-    cannot send the search back to the raw tables.
+    Requests with the same point, radius and thresholds have the same
+    answer, and a popular point can account for a large share of all
+    requests. The spatial join, ranking and judging therefore run once per
+    distinct search, and the results are joined back to the requests that
+    asked it.
+
+    With ``materialize`` the judged candidates are checkpointed to
+    ``spark.checkpoint.dir`` so later consumers read a small stored table.
     """
     key = key or ["request_id"]
     y = current_year() if as_of_year is None else as_of_year
     stations = searchable_stations(catalog, y)
-    pairs = eligible_pairs(requests, stations, key)
-    candidates = spatial.rank_candidates(pairs, key, max_candidates, count_eligible=True)
-    judged = selection.judge_candidates(candidates, requests, profile, key, semantics, y, trend_window)
+    asked = requests.where(F.col("valid")).select(*key, *SEARCH_COLUMNS)
+    searches = asked.select(*SEARCH_COLUMNS).distinct().withColumn("valid", F.lit(True))
+    pairs = eligible_pairs(searches, stations, SEARCH_COLUMNS)
+    ranked = spatial.rank_candidates(pairs, SEARCH_COLUMNS, max_candidates, count_eligible=True)
+    judged_once = selection.judge_candidates(ranked, searches, profile, SEARCH_COLUMNS, semantics, y, trend_window)
+    judged = asked.join(judged_once, SEARCH_COLUMNS)
     if materialize:
         judged = judged.checkpoint()
         candidates = judged.select(*key, *spatial.CANDIDATE_COLUMNS, "n_eligible")
+    else:
+        candidates = asked.join(ranked, SEARCH_COLUMNS).select(*key, *spatial.CANDIDATE_COLUMNS, "n_eligible")
     winners = selection.first_qualifying(judged, key)
     return SearchPlan(requests, candidates, judged, winners, key, semantics)
 
