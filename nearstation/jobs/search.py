@@ -140,3 +140,8 @@ def qualified_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searchable catalog stations passing all gates under the default policy: a serving table."""
     inp = Inputs(spark, tables_dir)
     return variants.qualified_stations(inp.catalog(), inp.profile(), QualityPolicy(), current_year())
+
+
+def repeated_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid searches asked by two or more requests, to size an answer cache."""
+    return variants.repeated_searches(Inputs(spark, tables_dir).table("search_requests"))

@@ -291,3 +291,11 @@ LEFT JOIN (
   FROM winners w JOIN requests r ON r.request_id = w.request_id AND r.step = w.step
   QUALIFY row_number() OVER (PARTITION BY w.request_id ORDER BY w.step) = 1
 ) f ON f.request_id = s.request_id"""
+
+REPEATED_SEARCHES_SQL = "WITH" + REQUESTS_CTE + """
+SELECT r.ref_latitude, r.ref_longitude, r.radius_deg, r.min_days, r.recent_years, r.trend_years, r.first_year,
+       r.last_base_year, r.base_years, count(*) AS n_requests,
+       min(s.requested_at) AS first_requested_at, max(s.requested_at) AS last_requested_at
+FROM requests r JOIN search_requests s ON s.request_id = r.request_id
+WHERE r.valid
+GROUP BY ALL HAVING count(*) >= 2"""

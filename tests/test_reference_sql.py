@@ -65,11 +65,12 @@ CASES = {
     "compare_policies": (search.compare_policies, search_sql.COMPARE_POLICIES_SQL),
     "expand_radius_search": (search.expand_radius_search, search_sql.EXPAND_RADIUS_SEARCH_SQL),
     "selected_series": (search.selected_series, search_sql.SELECTED_SERIES_SQL),
+    "repeated_searches": (search.repeated_searches, search_sql.REPEATED_SEARCHES_SQL),
 }
 
 # Searches whose winners only appear in the larger tables.
 LARGE_CASES = ["first_qualifying", "candidate_audit", "load_nearest", "station_demand", "qualified_stations",
-               "load_nearest_documented", "compare_policies", "expand_radius_search"]
+               "load_nearest_documented", "compare_policies", "expand_radius_search", "repeated_searches"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
