@@ -38,6 +38,14 @@ def spread_input(df: DataFrame) -> DataFrame:
     return df.withColumn("_row", F.monotonically_increasing_id()).repartition(slots, "_row").drop("_row")
 
 
+def shuffle_partitions(spark: SparkSession, fallback: int = 200) -> int:
+    """The session's shuffle partition count, or ``fallback`` when it is not a number."""
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return fallback
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``."""
     path = spark.conf.get("spark.checkpoint.dir", None)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearstation.io import shuffle_partitions
 from nearstation.operators.cleaning import SERIES_COLUMNS, is_complete
 from nearstation.operators.quality import judge_stations
 from nearstation.operators.spatial import CANDIDATE_COLUMNS
@@ -112,7 +113,7 @@ def tag_series(winners: DataFrame, station_series: DataFrame, key: list[str], ma
     few requests get one bucket and no copies. Partition counts are set
     explicitly because the inputs are small while the output is large.
     """
-    partitions = int(winners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(winners.sparkSession)
     n = max_buckets or 4 * partitions
     pair = ["station_id", "min_days"]
     chosen = winners.select(*key, *pair)
