@@ -56,3 +56,23 @@ def test_a_batch_equals_its_requests_run_singly(spark):
         one = build_requests(requests.where(F.col("request_id") == rid))
         single += [tuple(r) for r in plan_search(one, catalog, profile, as_of_year=current_year()).results().collect()]
     assert_same_rows(single, expected)
+
+
+def test_row_order_and_partitioning_do_not_matter(spark, tmp_path):
+    from nearstation.jobs import daily_sql, search_sql
+    from tests.conftest import compare_with_sql, duck
+
+    source = data_dir("odd")
+    shuffled = str(tmp_path / "tables")
+    for name in ("station_lines", "inventory_lines", "daily_rows", "search_requests", "station_files"):
+        df = spark.read.parquet(f"{source}/{name}.parquet")
+        df.orderBy(F.rand(17)).repartition(5).write.parquet(f"{shuffled}/{name}.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        con = duck(source)
+        compare_with_sql(daily.station_verdict(spark, shuffled), con, daily_sql.STATION_VERDICT_SQL)
+        compare_with_sql(daily.merge_daily_deliveries(spark, shuffled), con, daily_sql.MERGE_DAILY_DELIVERIES_SQL)
+        compare_with_sql(search.load_nearest(spark, shuffled), con, search_sql.LOAD_NEAREST_SQL)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
