@@ -113,16 +113,28 @@ class CurrentDailyTable:
     ``compact()`` folds everything recorded so far into a base under
     ``bases/epoch=<n>`` (``n`` the last epoch it covers); later reads start
     from the newest base and merge only the epochs after it.
+
+    Rows are stored in ``bucket=<b>`` folders by a hash of the station id,
+    so reading the current rows of a few stations touches only their
+    buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
         self.path = path
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("station_id"), F.lit(self.buckets)).cast("int")
 
     def _write(self, df: DataFrame, folder: str, epoch: int) -> None:
         """Replace ``<path>/<folder>/epoch=<n>`` with ``df``; other epochs are untouched."""
         df.write.mode("overwrite").parquet(f"{self.path}/{folder}/epoch={int(epoch)}")
 
+    def _write_rows(self, df: DataFrame, folder: str, epoch: int) -> None:
+        target = f"{self.path}/{folder}/epoch={int(epoch)}"
+        df.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(target)
+
     def _record(self, folder: str, epoch: int) -> None:
         marker = self.spark.range(1).select(F.lit(int(epoch)).cast("long").alias("applied"))
         self._write(marker, folder, epoch)
@@ -140,7 +152,7 @@ class CurrentDailyTable:
         The epoch's rows are written first and the epoch is recorded after,
         so an epoch is only counted once its rows are complete.
         """
-        self._write(latest_valid_deliveries(delivered_rows), "rows", epoch)
+        self._write_rows(latest_valid_deliveries(delivered_rows), "rows", epoch)
         self._record("_epochs", epoch)
 
     def epochs(self) -> list[int]:
@@ -154,8 +166,12 @@ class CurrentDailyTable:
         later = [e for e in self.epochs() if base is None or e > base]
         return base, later
 
-    def _stored(self) -> tuple[DataFrame, int]:
-        """The stored rows of the newest base and later epochs, and how many sources they come from."""
+    def _stored(self, stations: DataFrame | None = None) -> tuple[DataFrame, int]:
+        """The stored rows of the newest base and later epochs, and how many sources they come from.
+
+        With ``stations``, only their buckets are read (at most ``buckets``
+        numbers are fetched to pick them) and only their rows are kept.
+        """
         base, later = self._sources()
         parts = []
         if base is not None:
@@ -166,15 +182,19 @@ class CurrentDailyTable:
         if not parts:
             raise ValueError(f"nothing has been written to {self.path}")
         stored = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return stored, len(later) + (base is not None)
+        if stations is not None:
+            ids = stations.select("station_id").distinct()
+            wanted = [r.b for r in ids.select(self._bucket().alias("b")).distinct().collect()]
+            stored = stored.where(F.col("bucket").isin(wanted)).join(ids, "station_id", "left_semi")
+        return stored.drop("bucket"), len(later) + (base is not None)
 
-    def read(self) -> DataFrame:
-        """One row per (station_id, obs_date) with its current values.
+    def read(self, stations: DataFrame | None = None) -> DataFrame:
+        """One row per (station_id, obs_date) with its current values, for all or the given stations.
 
         When a single source remains (one base or one epoch) its rows are
         already one per station-day and are returned as they are.
         """
-        stored, sources = self._stored()
+        stored, sources = self._stored(stations)
         if sources == 1:
             return stored.select(*CURRENT_COLUMNS)
         return latest_per_station_day(stored).select(*CURRENT_COLUMNS)
@@ -184,7 +204,7 @@ class CurrentDailyTable:
         _, later = self._sources()
         if not later:
             return
-        self._write(self.read_with_order(), "bases", later[-1])
+        self._write_rows(self.read_with_order(), "bases", later[-1])
         self._record("_bases", later[-1])
 
     def read_with_order(self) -> DataFrame:

@@ -53,7 +53,7 @@ def start_station_verdicts(stream: DataFrame, table: CurrentDailyTable, verdicts
     def apply(batch: DataFrame, epoch: int) -> None:
         table.upsert(batch, epoch)
         touched = _valid(batch).select("station_id").distinct()
-        current = table.read().join(touched, "station_id", "left_semi")
+        current = table.read(touched)
         verdicts.write(station_verdict(record_profile(current, policy.semantics), policy, y), epoch)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
