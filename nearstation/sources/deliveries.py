@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearstation.functions.dates import strict_date
+from nearstation.io import shuffle_partitions
 
 VALUE_COLUMNS = ["tmax", "tmin", "tavg", "prcp", "snow"]
 ORDER_COLUMNS = ["loaded_at", "batch_id", "line_no"]
@@ -132,8 +133,15 @@ class CurrentDailyTable:
         df.write.mode("overwrite").parquet(f"{self.path}/{folder}/epoch={int(epoch)}")
 
     def _write_rows(self, df: DataFrame, folder: str, epoch: int) -> None:
+        """Write rows clustered by bucket, so each bucket folder gets one file per epoch.
+
+        Size ``buckets`` to the table: each bucket of a full rewrite is
+        written by one task.
+        """
         target = f"{self.path}/{folder}/epoch={int(epoch)}"
-        df.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(target)
+        tasks = min(self.buckets, shuffle_partitions(self.spark))
+        bucketed = df.withColumn("bucket", self._bucket()).repartition(tasks, "bucket")
+        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(target)
 
     def _record(self, folder: str, epoch: int) -> None:
         marker = self.spark.range(1).select(F.lit(int(epoch)).cast("long").alias("applied"))
