@@ -9,6 +9,7 @@ need it, and the least-ranked qualifying candidate wins.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -138,14 +139,22 @@ def load_nearest(search_requests: DataFrame, catalog: DataFrame, daily_rows: Dat
     winners = selection.first_qualifying(judged, key)
     cand_cols = [*key, *spatial.CANDIDATE_COLUMNS]
     plan = SearchPlan(requests, judged.select(*cand_cols), judged, winners, key, policy.semantics)
-    write_parquet(plan.reference_lists(), f"{out_dir}/closest_with_reference")
-    write_parquet(plan.audit(), f"{out_dir}/candidate_audit")
-    write_parquet(plan.summary(), f"{out_dir}/search_summary")
-    write_parquet(winners.select(*key, "station_id", "min_days"), f"{out_dir}/selected_stations")
     chosen = winners.select("station_id").distinct()
     chosen_rows = daily_rows.join(chosen, "station_id", "left_semi")
-    write_parquet(plan.chosen_series(daily_series(current_records_by_year(chosen_rows)), profile), f"{out_dir}/chosen_series")
-    return write_parquet(plan.results().select(*RESULT_COLUMNS), f"{out_dir}/results")
+    outputs = {
+        "closest_with_reference": plan.reference_lists(),
+        "candidate_audit": plan.audit(),
+        "search_summary": plan.summary(),
+        "selected_stations": winners.select(*key, "station_id", "min_days"),
+        "chosen_series": plan.chosen_series(daily_series(current_records_by_year(chosen_rows)), profile),
+        "results": plan.results().select(*RESULT_COLUMNS),
+    }
+    # These all read the stored candidates and not each other, so they run
+    # as concurrent Spark jobs and share the cluster's task slots.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        written = {name: pool.submit(write_parquet, df, f"{out_dir}/{name}") for name, df in outputs.items()}
+        tables = {name: job.result() for name, job in written.items()}
+    return tables["results"]
 
 
 def read_selected_series(spark, out_dir: str) -> DataFrame:
