@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from nearstation.io import new_run_dir, read_table, write_parquet
 from nearstation.llm.components import connected_components
-from nearstation.llm.text_arrays import SPACED_WORDS, split_words, text_chunks, windows
+from nearstation.llm.text_arrays import shingle_sets
 
 _COORDINATES = 48
 _BLOCK = 512
@@ -36,16 +36,6 @@ def _matches(similarity: float) -> int:
     return int(_COORDINATES * similarity - 3 * (_COORDINATES * similarity * (1 - similarity)) ** 0.5)
 
 
-def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """Each text's distinct shingle hashes, sorted; a shorter text is one shingle."""
-    for data, offsets in text_chunks(texts):
-        found = split_words(data, offsets, SPACED_WORDS)
-        hashes, first = windows(found.hashes(), found.offsets, words, short=True)
-        bounds = np.searchsorted(first, found.offsets)
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            yield np.unique(hashes[a:b])
-
-
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The 32-bit minimum of each coordinate's permutation of the set."""
     lowest = np.full(_COORDINATES, np.iinfo(np.uint64).max)
