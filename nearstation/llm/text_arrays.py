@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 _CHUNK_BYTES = 1 << 20
 _HASH_BYTES = 1 << 16  # work arrays of this many elements stay in the processor cache
@@ -148,3 +149,12 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         bounds = np.searchsorted(first, found.offsets)
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             yield np.unique(hashes[a:b])
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Let this session send texts to Python in batches of at most 8 MB.
+
+    Spark's usual 64 MB are held several times over, in the JVM and in Python,
+    for each task of an executor.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
