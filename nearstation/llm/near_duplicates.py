@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from nearstation.io import new_run_dir, read_table, write_parquet
 from nearstation.llm.components import connected_components
-from nearstation.llm.text_arrays import shingle_sets
+from nearstation.llm.text_arrays import limit_batches, shingle_sets
 
 _COORDINATES = 48
 _BLOCK = 512
@@ -148,6 +148,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     no shingles and are linked with nothing. Keys are whole numbers and not
     null; rows that repeat a key are one document each, in one component.
     """
+    limit_batches(docs.sparkSession)
     run_dir = new_run_dir(docs.sparkSession, "near-duplicates")
     matches = _matches(percent / 100)
     sketch = _sketches(words, _COORDINATES - matches + 1)

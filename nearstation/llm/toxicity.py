@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nearstation.io import new_run_dir, read_table, write_parquet
-from nearstation.llm.text_arrays import ALPHANUMERIC_WORDS, shingle_sets, split_words, text_chunks
+from nearstation.llm.text_arrays import ALPHANUMERIC_WORDS, limit_batches, shingle_sets, split_words, text_chunks
 
 _END = b"\0"  # closes terms that are whole words
 _MAX_TERMS = 400
@@ -194,6 +194,7 @@ def toxicity_score(
     are used to learn. Labels other than 0 and 1 are ignored. Null and empty
     texts get the score of a text without hits.
     """
+    limit_batches(docs.sparkSession)
     sample = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label"))
     sample = sample.orderBy(F.xxhash64("_key"), "_key").limit(max_labelled)
     labelled = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(sample), "_key")
