@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def plain_number(text: Column, dtype: str) -> Column:
+    """``text`` as a number if it is a plain decimal, else null; ``NaN`` and ``45.5D`` are not."""
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.try_cast(dtype))
+
+
 def fixed_field(line: Column, start: int, end: int, dtype: str = "string") -> Column:
     """Characters ``start..end`` (0-based, half-open) of ``line``, trimmed.
 
@@ -13,7 +18,7 @@ def fixed_field(line: Column, start: int, end: int, dtype: str = "string") -> Co
     and text that does not parse as ``dtype`` is null.
     """
     text = F.nullif(F.trim(F.substring(line, start + 1, end - start)), F.lit(""))
-    return text if dtype == "string" else text.try_cast(dtype)
+    return text if dtype == "string" else plain_number(text, dtype)
 
 
 def fixed_width_fields(line: Column, layout: list[tuple[str, int, int, str]]) -> list[Column]:

@@ -30,8 +30,7 @@ def haversine_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
 
 def grid_level(radius: Column) -> Column:
     """Exponent of the smallest grid cell that is at least ``radius`` wide."""
-    lvl = F.ceil(F.log2(radius)).cast("int")
-    return F.least(F.greatest(lvl, F.lit(GRID_LEVELS[0])), F.lit(GRID_LEVELS[-1]))
+    return F.ceil(clamp(F.log2(radius), float(GRID_LEVELS[0]), float(GRID_LEVELS[-1]))).cast("int")
 
 
 def cell_size(level: Column) -> Column:

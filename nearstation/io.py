@@ -5,37 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read the Parquet table ``<tables_dir>/<name>.parquet``.
-
-    With ``spread``, an input stored in fewer splits than the cluster has
-    task slots is redistributed first (see ``spread_input``).
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread_input(df) if spread else df
-
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Redistribute ``df`` evenly when it is stored in fewer files than there are task slots.
-
-    A large table held in one file with one row group is scanned by a single
-    task, which would then also run every per-row expression and the
-    map-side aggregation. Rows are spread by a per-row id, so the spread is
-    even however skewed the keys are (copies of one row included), and the
-    aggregations downstream still reduce copies before their own exchange.
-    Tables stored as many files are returned unchanged, so on a cluster
-    this adds no shuffle.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-    except Exception:  # sessions without a local SparkContext (Spark Connect): leave the input as it is
-        return df
-    if len(df.inputFiles()) >= slots:
-        return df
-    return df.withColumn("_row", F.monotonically_increasing_id()).repartition(slots, "_row").drop("_row")
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read the Parquet table ``<tables_dir>/<name>.parquet``, one file or a folder of files."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def shuffle_partitions(spark: SparkSession, fallback: int = 200) -> int:
@@ -65,9 +39,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and return the table read back, cutting lineage."""
+    """Write ``df`` as Parquet and return the table read back, cutting lineage.
+
+    The schema is kept as it was: a table without rows stays readable, and
+    partition columns of digits stay text.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -20,10 +20,8 @@ class Inputs:
         self.spark = spark
         self.dir = tables_dir
 
-    def table(self, name: str, spread: bool = True) -> DataFrame:
-        """An input table; the two large ones are spread over task slots when under-split."""
-        large = name in ("daily_rows", "station_files")
-        return read_table(self.spark, self.dir, name, spread=spread and large)
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.dir, name)
 
     def stations(self) -> DataFrame:
         return scan_stations(self.table("station_lines"))

@@ -78,7 +78,7 @@ def kept_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_complete_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily series restricted to each station's kept years."""
-    series = _series(spark, tables_dir)
+    series = write_parquet(_series(spark, tables_dir), new_run_dir(spark, "filter_complete_years"))
     monthly = cleaning.monthly_valid_counts(series)
     kept = cleaning.kept_years(cleaning.station_year_profile(monthly), DEFAULT.min_days)
     return cleaning.filter_complete_years(series, kept)
@@ -86,7 +86,7 @@ def filter_complete_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dropped_years_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why each dropped station-year was dropped: missing months or short months."""
-    monthly = cleaning.monthly_valid_counts(_series(spark, tables_dir))
+    monthly = write_parquet(cleaning.monthly_valid_counts(_series(spark, tables_dir)), new_run_dir(spark, "dropped_years_audit"))
     return cleaning.dropped_years_audit(monthly, cleaning.station_year_profile(monthly), DEFAULT.min_days)
 
 

@@ -22,10 +22,15 @@ def _schema(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
 
 
+def _files(tables_dir: str, name: str) -> str:
+    """A pattern that matches only this table, which a stream then reads whether it is one file or a folder."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def stream_daily_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current daily table kept up to date from a stream of delivery files."""
     out = new_run_dir(spark, "stream_daily_deliveries")
-    stream = delivery_stream(spark, tables_dir, _schema(spark, tables_dir, "daily_rows"), "daily_rows.parquet")
+    stream = delivery_stream(spark, _files(tables_dir, "daily_rows"), _schema(spark, tables_dir, "daily_rows"))
     table = CurrentDailyTable(spark, f"{out}/current_daily")
     start_current_daily(stream, table, f"{out}/checkpoint").awaitTermination()
     return table.read()
@@ -34,7 +39,7 @@ def stream_daily_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_station_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station verdicts re-judged for the stations each delivery micro-batch touches."""
     out = new_run_dir(spark, "stream_station_verdicts")
-    stream = delivery_stream(spark, tables_dir, _schema(spark, tables_dir, "daily_rows"), "daily_rows.parquet")
+    stream = delivery_stream(spark, _files(tables_dir, "daily_rows"), _schema(spark, tables_dir, "daily_rows"))
     table = CurrentDailyTable(spark, f"{out}/current_daily")
     verdicts = LatestPerKeyTable(spark, f"{out}/station_verdicts", ["station_id"])
     start_station_verdicts(stream, table, verdicts, f"{out}/checkpoint").awaitTermination()
@@ -47,7 +52,7 @@ def stream_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     catalog = write_parquet(inp.catalog(), f"{out}/catalog")
     profile = write_parquet(inp.profile(), f"{out}/station_years")
-    stream = request_stream(spark, tables_dir, _schema(spark, tables_dir, "search_requests"), "search_requests.parquet")
+    stream = request_stream(spark, _files(tables_dir, "search_requests"), _schema(spark, tables_dir, "search_requests"))
     answers = LatestPerKeyTable(spark, f"{out}/answers", ["request_id"])
     start_search_answers(stream, catalog, profile, answers, f"{out}/checkpoint").awaitTermination()
     return answers.read()

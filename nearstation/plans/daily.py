@@ -23,7 +23,8 @@ def write_clean_daily(daily_rows: DataFrame, out_dir: str, min_days: int = 15) -
     files from one task; a station's current series is one row per day, so
     even the largest station stays a modest task.
     """
-    clean = clean_daily(daily_rows, min_days).repartition("station_id")
+    current = write_parquet(current_records_by_year(daily_rows), f"{out_dir}/current")
+    clean = clean_series(daily_series(current), min_days, AS_CODED).repartition("station_id")
     return write_parquet(clean, f"{out_dir}/clean_daily", partition_by=["station_id"]).select(*SERIES_COLUMNS)
 
 

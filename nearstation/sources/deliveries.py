@@ -10,8 +10,12 @@ idempotent, so batches can be applied in any order, any number of times.
 
 from __future__ import annotations
 
+import json
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nearstation.functions.dates import strict_date
 from nearstation.io import shuffle_partitions
@@ -143,25 +147,33 @@ class CurrentDailyTable:
         bucketed = df.withColumn("bucket", self._bucket()).repartition(tasks, "bucket")
         bucketed.write.mode("overwrite").partitionBy("bucket").parquet(target)
 
-    def _record(self, folder: str, epoch: int) -> None:
-        marker = self.spark.range(1).select(F.lit(int(epoch)).cast("long").alias("applied"))
+    def _record(self, folder: str, epoch: int, schema: T.StructType) -> None:
+        marker = self.spark.range(1).select(F.lit(int(epoch)).cast("long").alias("applied"), F.lit(schema.json()).alias("schema"))
         self._write(marker, folder, epoch)
 
     def _recorded(self, folder: str) -> list[int]:
         try:
             rows = self.spark.read.parquet(f"{self.path}/{folder}").select("applied").collect()
-        except Exception:  # nothing recorded yet
-            return []
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []  # nothing recorded yet
         return sorted(r.applied for r in rows)
 
+    def _row_schema(self) -> T.StructType:
+        """The stored rows' schema, so that epochs without a valid row can be read too."""
+        recorded = self.spark.read.parquet(f"{self.path}/_epochs").select("schema").first()
+        return T.StructType.fromJson(json.loads(recorded.schema)).add("bucket", T.IntegerType())
+
     def upsert(self, delivered_rows: DataFrame, epoch: int) -> None:
         """Apply delivered rows as ``epoch``; rows whose date is not valid are left out.
 
         The epoch's rows are written first and the epoch is recorded after,
         so an epoch is only counted once its rows are complete.
         """
-        self._write_rows(latest_valid_deliveries(delivered_rows), "rows", epoch)
-        self._record("_epochs", epoch)
+        rows = latest_valid_deliveries(delivered_rows)
+        self._write_rows(rows, "rows", epoch)
+        self._record("_epochs", epoch, rows.schema)
 
     def epochs(self) -> list[int]:
         """The recorded epochs: one small row each."""
@@ -183,9 +195,9 @@ class CurrentDailyTable:
         base, later = self._sources()
         parts = []
         if base is not None:
-            parts.append(self.spark.read.parquet(f"{self.path}/bases/epoch={base}"))
+            parts.append(self.spark.read.schema(self._row_schema()).parquet(f"{self.path}/bases/epoch={base}"))
         if later:
-            rows = self.spark.read.parquet(f"{self.path}/rows")
+            rows = self.spark.read.schema(self._row_schema().add("epoch", T.LongType())).parquet(f"{self.path}/rows")
             parts.append(rows.where(F.col("epoch").isin(later)).drop("epoch"))
         if not parts:
             raise ValueError(f"nothing has been written to {self.path}")
@@ -212,8 +224,9 @@ class CurrentDailyTable:
         _, later = self._sources()
         if not later:
             return
-        self._write_rows(self.read_with_order(), "bases", later[-1])
-        self._record("_bases", later[-1])
+        rows = self.read_with_order()
+        self._write_rows(rows, "bases", later[-1])
+        self._record("_bases", later[-1], rows.schema)
 
     def read_with_order(self) -> DataFrame:
         """Like ``read`` but keeping ``line_no``, which later merges need to break ties."""

@@ -13,14 +13,12 @@ from nearstation.sources.deliveries import CurrentDailyTable, with_parsed_date
 from nearstation.streaming.tables import LatestPerKeyTable
 
 
-def delivery_stream(spark: SparkSession, landing_dir: str, schema, file_glob: str = "*.parquet",
-                    files_per_batch: int = 1) -> DataFrame:
-    """New delivery files in ``landing_dir`` as a stream of daily rows."""
+def delivery_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1000) -> DataFrame:
+    """New delivery files matching ``path`` (a folder or a pattern) as a stream of daily rows."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
+        .parquet(path)
     )
 
 

@@ -11,14 +11,12 @@ from nearstation.policy import QualityPolicy, current_year
 from nearstation.streaming.tables import LatestPerKeyTable
 
 
-def request_stream(spark: SparkSession, landing_dir: str, schema, file_glob: str = "*.parquet",
-                   files_per_batch: int = 1) -> DataFrame:
-    """New request files in ``landing_dir`` as a stream of search requests."""
+def request_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1000) -> DataFrame:
+    """New request files matching ``path`` (a folder or a pattern) as a stream of search requests."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
+        .parquet(path)
     )
 
 

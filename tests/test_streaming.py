@@ -31,12 +31,12 @@ def test_current_daily_stream_equals_merge_with_restart_and_replay(spark):
     early = rows.where(F.col("loaded_at") < F.lit("2026-06-01").cast("timestamp"))
     late = rows.where(F.col("loaded_at") >= F.lit("2026-06-01").cast("timestamp"))
     _land(early, landing, 3, "a")
-    stream = delivery_stream(spark, f"{landing}/*", rows.schema)
+    stream = delivery_stream(spark, f"{landing}/*", rows.schema, files_per_batch=1)
     start_current_daily(stream, table, f"{work}/ckpt").awaitTermination()
     # New files, including one batch of early rows landing again, then a restart.
     _land(late, landing, 2, "b")
     _land(early.limit(500), landing, 1, "c")
-    start_current_daily(delivery_stream(spark, f"{landing}/*", rows.schema), table, f"{work}/ckpt").awaitTermination()
+    start_current_daily(delivery_stream(spark, f"{landing}/*", rows.schema, files_per_batch=1), table, f"{work}/ckpt").awaitTermination()
     assert len(table.epochs()) == 6
     compare_with_sql(table.read(), duck(tables_dir), daily_sql.MERGE_DAILY_DELIVERIES_SQL)
 
@@ -74,10 +74,10 @@ def test_compaction_keeps_the_current_table(spark):
     landing, table = f"{work}/landing", CurrentDailyTable(spark, f"{work}/current")
     cut = F.lit("2026-06-01").cast("timestamp")
     _land(rows.where(F.col("loaded_at") < cut), landing, 2, "a")
-    start_current_daily(delivery_stream(spark, f"{landing}/*", rows.schema), table, f"{work}/ckpt").awaitTermination()
+    start_current_daily(delivery_stream(spark, f"{landing}/*", rows.schema, files_per_batch=1), table, f"{work}/ckpt").awaitTermination()
     table.compact()
     _land(rows.where(F.col("loaded_at") >= cut), landing, 2, "b")
-    start_current_daily(delivery_stream(spark, f"{landing}/*", rows.schema), table, f"{work}/ckpt").awaitTermination()
+    start_current_daily(delivery_stream(spark, f"{landing}/*", rows.schema, files_per_batch=1), table, f"{work}/ckpt").awaitTermination()
     con = duck(tables_dir)
     compare_with_sql(table.read(), con, daily_sql.MERGE_DAILY_DELIVERIES_SQL)
     table.compact()
