@@ -10,6 +10,9 @@ Hashes have 64 bits; equal hashes are taken as equal bytes.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -127,9 +130,25 @@ def repeated_ranges(docs: DataFrame, key: str, text: str, length: int) -> DataFr
         return _lists(rows, len(texts), {"window": hashes, "first": starts})
 
     single = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(asked, "key")
-    single = write_parquet(single.select("key", F.explode(windows("text", "ranges")).alias("w")).select("key", "w.*"), f"{run_dir}/windows")
-    twice = single.groupBy("window").count().where("count > 1").select("window")
-    return whole.unionByName(single.join(twice, "window").select("key", "first", F.col("first").alias("last")))
+    single = single.select("key", F.explode(windows("text", "ranges")).alias("w")).select("w.window", "key", "w.first")
+    ordered = single.repartition("window").sortWithinPartitions("window")
+    return whole.unionByName(ordered.mapInArrow(_neighbours_alike, "key long, first long, last long"))
+
+
+def _neighbours_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of windows sorted by hash, those that have an equal neighbour."""
+    held, known = [np.zeros(0, np.int64)] * 3, False
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            held = [np.append(h, c.to_numpy(zero_copy_only=False)) for h, c in zip(held, batch.columns, strict=True)]
+        window, key, first = held
+        same = window[1:] == window[:-1]
+        alike = np.append(same, False) | np.append(known, same)[: len(window)]
+        # The last window waits for its next neighbour.
+        cut = len(window) - (batch is not None and len(window) > 0)
+        chosen = np.flatnonzero(alike[:cut])
+        yield pa.RecordBatch.from_arrays([pa.array(key[chosen]), pa.array(first[chosen]), pa.array(first[chosen])], names=["key", "first", "last"])
+        held, known = [h[cut:] for h in held], bool(cut < len(window) and alike[-1])
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", *, length: int = 200) -> DataFrame:
