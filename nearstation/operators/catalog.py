@@ -57,7 +57,7 @@ def profile_element_sets(spark: SparkSession, by_set: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), *[F.count(c).alias(f"n_{c}") for c in PROFILED_COLUMNS]
     )
     names = spark.createDataFrame([(s,) for s in SET_NAMES], "set_name string")
-    return F.broadcast(names).join(counts, "set_name", "left").select(
+    return names.join(counts, "set_name", "left").select(
         "set_name",
         *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ["n_rows"] + [f"n_{c}" for c in PROFILED_COLUMNS]],
     )

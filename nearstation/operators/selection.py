@@ -36,7 +36,7 @@ def judge_candidates(candidates: DataFrame, requests: DataFrame, profile: DataFr
 
 def first_qualifying(judged: DataFrame, key: list[str]) -> DataFrame:
     """Per request, the least-ranked candidate that qualifies; requests without one are absent."""
-    carried = [*CANDIDATE_COLUMNS, "min_days", "earliest_year", "latest_year", "n_years"]
+    carried = [c for c in [*CANDIDATE_COLUMNS, "min_days", "earliest_year", "latest_year", "n_years"] if c not in key]
     best = judged.where(F.col("qualifies")).groupBy(*key).agg(F.min(F.struct(*carried)).alias("_w"))
     return best.select(*key, *[F.col(f"_w.{c}").alias(c) for c in carried])
 
@@ -47,15 +47,17 @@ def find_missing_stations(candidates: DataFrame, current: DataFrame, key: list[s
     return candidates.join(observed, "station_id", "left_anti").select(*key, "rank", "station_id")
 
 
-def search_summary(requests: DataFrame, judged: DataFrame, winners: DataFrame, key: list[str]) -> DataFrame:
-    """Eligible stations, candidates, stations checked and the outcome of every request."""
-    per = judged.groupBy(*key).agg(
-        F.max("n_eligible").alias("n_eligible"), F.count(F.lit(1)).alias("n_candidates")
-    )
+def search_summary(requests: DataFrame, eligible: DataFrame, winners: DataFrame, key: list[str],
+                   max_candidates: int = 50) -> DataFrame:
+    """Eligible stations, candidates, stations checked and the outcome of every request.
+
+    ``eligible`` has ``n_eligible``, the stations a request could choose
+    from; the nearest ``max_candidates`` of them are its candidates.
+    """
     won = winners.select(*key, F.col("rank").cast("long").alias("_win_rank"))
     zero = F.lit(0).cast("long")
-    out = requests.select(*key).join(per, key, "left").join(won, key, "left")
-    n_cand = F.coalesce(F.col("n_candidates"), zero)
+    out = requests.select(*key).join(eligible.select(*key, "n_eligible"), key, "left").join(won, key, "left")
+    n_cand = F.least(F.coalesce(F.col("n_eligible"), zero), F.lit(max_candidates).cast("long"))
     return out.select(
         *key,
         F.coalesce(F.col("n_eligible"), zero).alias("n_eligible"),
@@ -101,24 +103,22 @@ def chosen_station_series(winners: DataFrame, series: DataFrame, profile: DataFr
 REQUESTS_PER_BUCKET = 16
 
 
-def tag_series(winners: DataFrame, station_series: DataFrame, key: list[str], max_buckets: int | None = None) -> DataFrame:
+def tag_series(winners: DataFrame, station_series: DataFrame, key: list[str]) -> DataFrame:
     """Each request's rows of its winner's series; many requests may share one series.
 
     The output of one station is (its requests) x (its days). Its days are
     bounded by the calendar, its requests are not, so a popular station's
     requests are split into salt buckets and its series is copied once per
-    bucket: ``ceil(requests / 16)`` buckets, at most ``max_buckets`` (four
-    times the shuffle partition count by default, so that hashing buckets to
-    partitions leaves no partition with many of them). Stations chosen by
-    few requests get one bucket and no copies. Partition counts are set
-    explicitly because the inputs are small while the output is large.
+    bucket: ``ceil(requests / 16)`` buckets, so a bucket's output stays
+    bounded however popular the station is. Stations chosen by few requests
+    get one bucket and no copies. Partition counts are set explicitly because
+    the inputs are small while the output is large.
     """
     partitions = shuffle_partitions(winners.sparkSession)
-    n = max_buckets or 4 * partitions
     pair = ["station_id", "min_days"]
     chosen = winners.select(*key, *pair)
     demand = chosen.groupBy(*pair).agg(
-        F.least(F.lit(n), F.ceil(F.count(F.lit(1)) / REQUESTS_PER_BUCKET)).cast("int").alias("_buckets")
+        F.ceil(F.count(F.lit(1)) / REQUESTS_PER_BUCKET).cast("int").alias("_buckets")
     )
     salted_requests = chosen.join(demand, pair).withColumn(
         "_salt", F.pmod(F.xxhash64(*key), F.col("_buckets")).cast("int")

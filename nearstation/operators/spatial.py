@@ -104,19 +104,16 @@ def with_distance(pairs: DataFrame) -> DataFrame:
     )
 
 
-def rank_candidates(pairs: DataFrame, key: list[str], max_candidates: int = 50,
-                    count_eligible: bool = False) -> DataFrame:
+def rank_candidates(pairs: DataFrame, key: list[str], max_candidates: int = 50) -> DataFrame:
     """Rank each request's pairs by distance (to six decimals), then id and coordinates.
 
-    Keeps ranks up to ``max_candidates``; with ``count_eligible`` every row
-    also carries ``n_eligible``, the request's pair count before the cut.
+    Keeps ranks up to ``max_candidates``. Nothing else is computed over the
+    same window, so each task cuts its groups to that many rows before the
+    shuffle.
     """
     order = [F.round("miles_from_ref", 6), "station_id", "latitude", "longitude"]
     w = Window.partitionBy(*key).orderBy(*order)
-    ranked = pairs.withColumn("rank", F.row_number().over(w))
-    if count_eligible:
-        ranked = ranked.withColumn("n_eligible", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-    return ranked.where(F.col("rank") <= max_candidates)
+    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_candidates)
 
 
 def closest_with_reference(requests: DataFrame, candidates: DataFrame, key: list[str]) -> DataFrame:

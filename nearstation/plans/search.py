@@ -10,7 +10,7 @@ need it, and the least-ranked qualifying candidate wins.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,17 +39,40 @@ def record_profile(current: DataFrame, semantics: str = AS_CODED) -> DataFrame:
 
 @dataclass
 class SearchPlan:
-    """Lazy DataFrames of one search over a table of resolved requests."""
+    """Lazy DataFrames of one search over a table of resolved requests.
+
+    ``ranked``, ``judged_once`` and ``eligible_once`` hold one group of rows
+    per distinct search; the other tables are per request.
+    """
 
     requests: DataFrame
-    candidates: DataFrame
-    judged: DataFrame
-    winners: DataFrame
+    ranked: DataFrame
+    judged_once: DataFrame
+    eligible_once: DataFrame
     key: list[str]
     semantics: str
+    max_candidates: int
+
+    def _per_request(self, per_search: DataFrame) -> DataFrame:
+        asked = self.requests.where(F.col("valid")).select(*dict.fromkeys([*self.key, *SEARCH_COLUMNS]))
+        return asked.join(per_search, SEARCH_COLUMNS)
+
+    @property
+    def candidates(self) -> DataFrame:
+        return self._per_request(self.ranked).select(*self.key, *spatial.CANDIDATE_COLUMNS)
+
+    @property
+    def judged(self) -> DataFrame:
+        return self._per_request(self.judged_once)
+
+    @property
+    def winners(self) -> DataFrame:
+        """Picked once per distinct search, so one row and not 50 goes to each request."""
+        return self._per_request(selection.first_qualifying(self.judged_once, SEARCH_COLUMNS))
 
     def summary(self) -> DataFrame:
-        return selection.search_summary(self.requests, self.judged, self.winners, self.key)
+        eligible = self._per_request(self.eligible_once)
+        return selection.search_summary(self.requests, eligible, self.winners, self.key, self.max_candidates)
 
     def audit(self) -> DataFrame:
         return selection.candidate_audit(self.judged, self.winners, self.key)
@@ -61,16 +84,17 @@ class SearchPlan:
         return spatial.closest_with_reference(self.requests, self.candidates, self.key)
 
     def results(self) -> DataFrame:
-        """Selection record plus outcome, one row per request."""
-        outcome = self.summary().select(*self.key, "outcome")
+        """Selection record plus outcome, one row per request.
+
+        The outcome needs only the candidates, so nothing else is counted.
+        """
+        counted = self.judged_once.groupBy(*SEARCH_COLUMNS).agg(F.count(F.lit(1)).alias("n_eligible"))
+        outcome = replace(self, eligible_once=counted).summary().select(*self.key, "outcome")
         return self.information().join(outcome, self.key)
 
     def series(self, series: DataFrame, profile: DataFrame) -> DataFrame:
         return selection.selected_series(self.winners, series, profile, self.key, self.semantics)
 
-    def chosen_series(self, series: DataFrame, profile: DataFrame) -> DataFrame:
-        return selection.chosen_station_series(self.winners, series, profile, self.semantics)
-
 
 def eligible_pairs(requests: DataFrame, stations: DataFrame, key: list[str]) -> DataFrame:
     """Requests paired with searchable stations in their box whose record starts early enough."""
@@ -82,7 +106,7 @@ def eligible_pairs(requests: DataFrame, stations: DataFrame, key: list[str]) ->
 
 def plan_search(requests: DataFrame, catalog: DataFrame, profile: DataFrame, *,
                 key: list[str] | None = None, semantics: str = AS_CODED, as_of_year: int | None = None,
-                max_candidates: int = 50, trend_window: int = 30, materialize: bool = False) -> SearchPlan:
+                max_candidates: int = 50, trend_window: int = 30) -> SearchPlan:
     """Build the search over resolved requests (``build_requests`` rows).
 
     Requests with the same point, radius and thresholds have the same
@@ -90,26 +114,16 @@ def plan_search(requests: DataFrame, catalog: DataFrame, profile: DataFrame, *,
     requests. The spatial join, ranking and judging therefore run once per
     distinct search, and the results are joined back to the requests that
     asked it.
-
-    With ``materialize`` the judged candidates are checkpointed to
-    ``spark.checkpoint.dir`` so later consumers read a small stored table.
     """
     key = key or ["request_id"]
     y = current_year() if as_of_year is None else as_of_year
     stations = searchable_stations(catalog, y)
-    asked = requests.where(F.col("valid")).select(*key, *SEARCH_COLUMNS)
-    searches = asked.select(*SEARCH_COLUMNS).distinct().withColumn("valid", F.lit(True))
+    searches = requests.where(F.col("valid")).select(*SEARCH_COLUMNS).distinct().withColumn("valid", F.lit(True))
     pairs = eligible_pairs(searches, stations, SEARCH_COLUMNS)
-    ranked = spatial.rank_candidates(pairs, SEARCH_COLUMNS, max_candidates, count_eligible=True)
+    eligible = pairs.groupBy(*SEARCH_COLUMNS).agg(F.count(F.lit(1)).alias("n_eligible"))
+    ranked = spatial.rank_candidates(pairs, SEARCH_COLUMNS, max_candidates)
     judged_once = selection.judge_candidates(ranked, searches, profile, SEARCH_COLUMNS, semantics, y, trend_window)
-    judged = asked.join(judged_once, SEARCH_COLUMNS)
-    if materialize:
-        judged = judged.checkpoint()
-        candidates = judged.select(*key, *spatial.CANDIDATE_COLUMNS, "n_eligible")
-    else:
-        candidates = asked.join(ranked, SEARCH_COLUMNS).select(*key, *spatial.CANDIDATE_COLUMNS, "n_eligible")
-    winners = selection.first_qualifying(judged, key)
-    return SearchPlan(requests, candidates, judged, winners, key, semantics)
+    return SearchPlan(requests, ranked, judged_once, eligible, key, semantics, max_candidates)
 
 
 def load_nearest(search_requests: DataFrame, catalog: DataFrame, daily_rows: DataFrame, out_dir: str, *,
@@ -118,35 +132,29 @@ def load_nearest(search_requests: DataFrame, catalog: DataFrame, daily_rows: Dat
 
     Writes, under ``out_dir``: ``requests`` (resolved thresholds),
     ``station_years`` (the record profile), ``candidates`` (ranked and
-    judged), ``closest_with_reference``, ``candidate_audit``,
-    ``search_summary``, the selected series and ``results``. Each stage is
-    read back from storage, which cuts lineage and survives lost executors.
-
-    The selected series is stored normalised, as ``selected_stations``
-    (request to chosen station) and ``chosen_series`` (each chosen
-    station's series once); ``read_selected_series`` joins them. Many
-    requests choose the same few stations, so this avoids writing one copy
-    of a long series per request. Returns the ``results`` table: one row
-    per request.
+    judged, per distinct search), ``selected_stations`` (request to chosen
+    station), ``closest_with_reference``, ``candidate_audit``,
+    ``search_summary``, ``selected_series`` (the clean daily series of each
+    request's station) and ``results``. Each stage is read back from
+    storage, which cuts lineage and survives lost executors. Returns the
+    ``results`` table: one row per request.
     """
     y = current_year() if as_of_year is None else as_of_year
     key = ["request_id"]
     requests = write_parquet(spatial.build_requests(search_requests, policy), f"{out_dir}/requests")
     profile = write_parquet(record_profile(current_records_by_year(daily_rows), policy.semantics), f"{out_dir}/station_years")
     plan = plan_search(requests, catalog, profile, key=key, semantics=policy.semantics, as_of_year=y,
-                       max_candidates=policy.max_candidates, trend_window=policy.trend_window, materialize=False)
-    judged = write_parquet(plan.judged, f"{out_dir}/candidates")
-    winners = selection.first_qualifying(judged, key)
-    cand_cols = [*key, *spatial.CANDIDATE_COLUMNS]
-    plan = SearchPlan(requests, judged.select(*cand_cols), judged, winners, key, policy.semantics)
-    chosen = winners.select("station_id").distinct()
-    chosen_rows = daily_rows.join(chosen, "station_id", "left_semi")
+                       max_candidates=policy.max_candidates, trend_window=policy.trend_window)
+    judged = write_parquet(plan.judged_once, f"{out_dir}/candidates")
+    plan = replace(plan, ranked=judged.select(*SEARCH_COLUMNS, *spatial.CANDIDATE_COLUMNS), judged_once=judged)
+    winners = write_parquet(plan.winners.select(*key, "station_id", "min_days"), f"{out_dir}/selected_stations")
+    chosen_rows = daily_rows.join(winners.select("station_id").distinct(), "station_id", "left_semi")
+    series = daily_series(current_records_by_year(chosen_rows))
     outputs = {
         "closest_with_reference": plan.reference_lists(),
         "candidate_audit": plan.audit(),
         "search_summary": plan.summary(),
-        "selected_stations": winners.select(*key, "station_id", "min_days"),
-        "chosen_series": plan.chosen_series(daily_series(current_records_by_year(chosen_rows)), profile),
+        "selected_series": selection.selected_series(winners, series, profile, key, policy.semantics),
         "results": plan.results().select(*RESULT_COLUMNS),
     }
     # These all read the stored candidates and not each other, so they run
@@ -155,10 +163,3 @@ def load_nearest(search_requests: DataFrame, catalog: DataFrame, daily_rows: Dat
         written = {name: pool.submit(write_parquet, df, f"{out_dir}/{name}") for name, df in outputs.items()}
         tables = {name: job.result() for name, job in written.items()}
     return tables["results"]
-
-
-def read_selected_series(spark, out_dir: str) -> DataFrame:
-    """The selected series written by ``load_nearest``: one tagged row per request and day."""
-    winners = spark.read.parquet(f"{out_dir}/selected_stations")
-    station_series = spark.read.parquet(f"{out_dir}/chosen_series")
-    return selection.tag_series(winners, station_series, ["request_id"])

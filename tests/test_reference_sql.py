@@ -89,18 +89,18 @@ def test_matches_reference_sql_with_winners(spark, name):
 
 
 def test_stored_selected_series_equals_its_sql(spark):
-    """The flagship's normalised series storage, joined back, equals the selected series."""
+    """The search writes the series of every request's station."""
     from pyspark.sql import functions as F
 
     from nearstation.io import new_run_dir
     from nearstation.jobs.common import Inputs
-    from nearstation.plans.search import load_nearest, read_selected_series
+    from nearstation.plans.search import load_nearest
 
     tables_dir = data_dir("sf0.1")
     inp = Inputs(spark, tables_dir)
     out = new_run_dir(spark, "stored_series")
     load_nearest(inp.table("search_requests"), inp.catalog(), inp.table("daily_rows"), out).count()
-    per_request = read_selected_series(spark, out).groupBy("request_id").agg(
+    per_request = spark.read.parquet(f"{out}/selected_series").groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("tmax").alias("tmax"), F.sum("doy").alias("doy")
     )
     sql = f"""SELECT request_id, count(*) AS n, sum(tmax) AS tmax, sum(doy) AS doy
