@@ -19,19 +19,28 @@ def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.daily_series(Inputs(spark, tables_dir).current_by_year())
 
 
-def merge_daily_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert all delivered rows with a valid date into a new current table and read it."""
+def merge_daily_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert all delivered rows with a valid date into the current table and read it.
+
+    The table is kept in ``out_dir``, or in a new folder. Running the job
+    again on the same folder, also after a failure, replaces its own rows.
+    """
     rows = Inputs(spark, tables_dir).table("daily_rows")
-    table = deliveries.CurrentDailyTable(spark, new_run_dir(spark, "current_daily"))
+    table = deliveries.CurrentDailyTable(spark, out_dir or new_run_dir(spark, "current_daily"))
     table.upsert(rows, epoch=0)
     return table.read()
 
 
-def validate_daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the quarantined rows with their reasons and return them."""
+def validate_daily_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rows that pass to ``accepted`` and the others, with their reasons, to ``quarantine``.
+
+    Both tables lie in ``out_dir``, or in a new folder; the quarantine is returned.
+    """
     inp = Inputs(spark, tables_dir)
-    failing = deliveries.quarantine(inp.table("daily_rows"), inp.stations())
-    return write_parquet(failing, f"{new_run_dir(spark, 'quarantine')}/quarantine")
+    rows, stations = inp.table("daily_rows"), inp.stations()
+    out = out_dir or new_run_dir(spark, "validated_rows")
+    write_parquet(deliveries.accepted(rows, stations), f"{out}/accepted")
+    return write_parquet(deliveries.quarantine(rows, stations), f"{out}/quarantine")
 
 
 def null_sentinels(spark: SparkSession, tables_dir: str) -> DataFrame:

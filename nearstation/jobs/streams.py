@@ -4,6 +4,10 @@ The stream reads the named table's files as they land, so the same job
 serves a folder that keeps receiving delivery or request files. With
 ``availableNow`` it processes everything present and stops; the returned
 DataFrame reads the table the stream maintains.
+
+The table and the stream's checkpoint are kept in ``out_dir``. A job started
+again with the same folder goes on with the files it has not read yet;
+without one, it starts afresh in a new folder.
 """
 
 from __future__ import annotations
@@ -27,18 +31,18 @@ def _files(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def stream_daily_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current daily table kept up to date from a stream of delivery files."""
-    out = new_run_dir(spark, "stream_daily_deliveries")
+    out = out_dir or new_run_dir(spark, "stream_daily_deliveries")
     stream = delivery_stream(spark, _files(tables_dir, "daily_rows"), _schema(spark, tables_dir, "daily_rows"))
     table = CurrentDailyTable(spark, f"{out}/current_daily")
     start_current_daily(stream, table, f"{out}/checkpoint").awaitTermination()
     return table.read()
 
 
-def stream_station_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_station_verdicts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Station verdicts re-judged for the stations each delivery micro-batch touches."""
-    out = new_run_dir(spark, "stream_station_verdicts")
+    out = out_dir or new_run_dir(spark, "stream_station_verdicts")
     stream = delivery_stream(spark, _files(tables_dir, "daily_rows"), _schema(spark, tables_dir, "daily_rows"))
     table = CurrentDailyTable(spark, f"{out}/current_daily")
     verdicts = LatestPerKeyTable(spark, f"{out}/station_verdicts", ["station_id"])
@@ -46,9 +50,9 @@ def stream_station_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verdicts.read()
 
 
-def stream_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_search_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Search requests answered as they arrive, against the static catalog and verdicts."""
-    out = new_run_dir(spark, "stream_search_requests")
+    out = out_dir or new_run_dir(spark, "stream_search_requests")
     inp = Inputs(spark, tables_dir)
     catalog = write_parquet(inp.catalog(), f"{out}/catalog")
     profile = write_parquet(inp.profile(), f"{out}/station_years")

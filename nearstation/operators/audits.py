@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearstation.functions.dates import strict_date, utc_date
-from nearstation.sources.deliveries import ORDER_COLUMNS, VALUE_COLUMNS
+from nearstation.sources.deliveries import KEY_COLUMNS, ORDER_COLUMNS, VALUE_COLUMNS
 
 STATION_FIELDS = ["latitude", "longitude", "elevation", "name", "other1", "other2"]
 
@@ -74,9 +74,14 @@ def distinct_deliveries(daily_rows: DataFrame) -> DataFrame:
 
 def late_rows_report(daily_rows: DataFrame, since: datetime.date = datetime.date(2026, 1, 1),
                      lag_days: int = 7) -> DataFrame:
-    """Per station, how late deliveries of recent days arrived, in days after the day."""
+    """Per station, how late deliveries of recent days arrived, in days after the day.
+
+    Older days are left out before copies are removed. Dates written
+    YYYY-MM-DD sort as text, so the scan can skip whole blocks of them.
+    """
     obs = strict_date(F.col("obs_date"))
-    recent = distinct_deliveries(daily_rows).select("station_id", obs.alias("d"), "loaded_at").where(F.col("d") >= F.lit(since))
+    recent = daily_rows.where((F.col("obs_date") >= since.isoformat()) & obs.isNotNull())
+    recent = distinct_deliveries(recent).select("station_id", obs.alias("d"), "loaded_at")
     lag = F.datediff(utc_date(F.col("loaded_at")), F.col("d"))
     return recent.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n_deliveries"),
@@ -86,8 +91,13 @@ def late_rows_report(daily_rows: DataFrame, since: datetime.date = datetime.date
 
 
 def delivery_revisions(daily_rows: DataFrame) -> DataFrame:
-    """Station-days whose delivered values changed, with the first and the final TMAX."""
-    rows = distinct_deliveries(daily_rows).withColumn("obs_date", strict_date(F.col("obs_date"))).where(F.col("obs_date").isNotNull())
+    """Station-days whose delivered values changed, with the first and the final TMAX.
+
+    The log is shuffled once, by station-day; copies are removed and versions
+    counted where the rows then lie.
+    """
+    rows = daily_rows.where(strict_date(F.col("obs_date")).isNotNull()).select(*KEY_COLUMNS, *ORDER_COLUMNS, *VALUE_COLUMNS)
+    rows = rows.repartition(*KEY_COLUMNS).dropDuplicates([*KEY_COLUMNS, "batch_id", "line_no"])
     out = rows.groupBy("station_id", "obs_date").agg(
         F.count_distinct(F.struct(*VALUE_COLUMNS)).alias("n_versions"),
         F.count(F.lit(1)).alias("n_deliveries"),
@@ -97,7 +107,7 @@ def delivery_revisions(daily_rows: DataFrame) -> DataFrame:
         F.max(F.struct(*ORDER_COLUMNS, "tmax")).alias("_last"),
     )
     return out.where(F.col("n_versions") >= 2).select(
-        "station_id", "obs_date", "n_versions", "n_deliveries", "first_loaded_at", "last_loaded_at",
+        "station_id", F.col("obs_date").cast("date").alias("obs_date"), "n_versions", "n_deliveries", "first_loaded_at", "last_loaded_at",
         F.col("_first.tmax").alias("first_tmax"), F.col("_last.tmax").alias("final_tmax"),
     )
 
@@ -128,14 +138,15 @@ def approx_record_length_quantiles(summary: DataFrame, accuracy: int = 10000) ->
     return out.select("country", "n_stations", *[F.col("_q")[i].cast("long").alias(n) for i, n in enumerate(["q10", "q50", "q90"])])
 
 
-def approx_station_days_by_country(daily_rows: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_station_days_by_country(daily_rows: DataFrame, log2_size: int = 16) -> DataFrame:
     """Per country and year, an estimate of distinct station-days delivered.
 
-    A HyperLogLog++ sketch per group replaces exact deduplication of the
-    raw log; ``rsd`` 0.005 puts 2% at four standard errors.
+    A HyperLogLog sketch per group replaces exact deduplication of the raw
+    log. A sketch grows with its group up to ``2 ** log2_size`` bytes; 16
+    puts 2% beyond four standard errors.
     """
     d = strict_date(F.col("obs_date"))
     rows = daily_rows.select("station_id", d.alias("d")).where(F.col("d").isNotNull())
     return rows.groupBy(country_of(F.col("station_id")).alias("country"), F.year("d").alias("year")).agg(
-        F.approx_count_distinct(F.xxhash64("station_id", "d"), rsd).cast("double").alias("est_station_days")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("station_id", "d"), log2_size)).cast("double").alias("est_station_days")
     )

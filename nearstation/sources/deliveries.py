@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nearstation.functions.dates import strict_date
-from nearstation.io import shuffle_partitions
 
 VALUE_COLUMNS = ["tmax", "tmin", "tavg", "prcp", "snow"]
 ORDER_COLUMNS = ["loaded_at", "batch_id", "line_no"]
@@ -100,9 +99,14 @@ def quarantine(daily_rows: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def accepted(daily_rows: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """The delivered rows that no reason quarantines, unchanged."""
-    return daily_rows.join(quarantined.select("batch_id", "line_no").distinct(), ["batch_id", "line_no"], "left_anti")
+def accepted(daily_rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """The delivered rows with a known station and a valid date, unchanged, copies included."""
+    known = stations.where(F.col("station_id").isNotNull()).select("station_id").distinct()
+    return (
+        daily_rows.where(strict_date(F.col("obs_date")).isNotNull())
+        .join(known, "station_id", "left_semi")
+        .select(*daily_rows.columns)
+    )
 
 
 class CurrentDailyTable:
@@ -137,14 +141,13 @@ class CurrentDailyTable:
         df.write.mode("overwrite").parquet(f"{self.path}/{folder}/epoch={int(epoch)}")
 
     def _write_rows(self, df: DataFrame, folder: str, epoch: int) -> None:
-        """Write rows clustered by bucket, so each bucket folder gets one file per epoch.
+        """Write rows clustered by bucket: few files for a small epoch, many tasks for a large one.
 
-        Size ``buckets`` to the table: each bucket of a full rewrite is
-        written by one task.
+        Adaptive execution joins small buckets in one task and splits large
+        ones over several, by their measured size.
         """
         target = f"{self.path}/{folder}/epoch={int(epoch)}"
-        tasks = min(self.buckets, shuffle_partitions(self.spark))
-        bucketed = df.withColumn("bucket", self._bucket()).repartition(tasks, "bucket")
+        bucketed = df.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
         bucketed.write.mode("overwrite").partitionBy("bucket").parquet(target)
 
     def _record(self, folder: str, epoch: int, schema: T.StructType) -> None:
