@@ -1,11 +1,17 @@
 """Remove every passage of a minimum length that also stands elsewhere in the corpus.
 
-Each window of 200 bytes is filed under its smallest 32-byte hash. Equal windows
-have equal smallest hashes, so a window can only repeat where that hash does.
-Neighbouring windows with the same smallest hash form a run. A run that occurs
+Each window of 200 bytes is filed under its smallest 32-byte hash, its anchor.
+Equal windows have equal anchors, so a window can only repeat where its anchor
+does. Neighbouring windows with the same anchor form a run. A run that occurs
 twice as a whole repeats entirely; inside long copies this settles everything.
-Only at the edges of copies are single windows compared, by their own hashes.
-Hashes have 64 bits; equal hashes are taken as equal bytes.
+
+Where the runs of an anchor differ, as at the edges of copies, the suffixes
+that start at the anchor are sorted deep-shallow: multikey quicksort orders
+them by their first 32 bytes, and a blind trie orders each group that shares
+those. Suffixes below one trie node agree up to its depth; comparing what
+stands before their anchors tells which windows repeat. Only an anchor with
+thousands of different runs, too many for one task, has its windows dealt out
+and counted by hash. Hashes have 64 bits; equal hashes are taken as equal bytes.
 """
 
 from __future__ import annotations
@@ -23,6 +29,8 @@ from nearstation.llm.text_arrays import limit_batches, mix64, text_chunks
 
 _GRAM = 32
 _SLICE = 1 << 19
+_CROWDED = 4096  # different runs of one anchor that a single task sorts
+_SPANS = 1024
 _VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -113,42 +121,188 @@ def repeated_ranges(docs: DataFrame, key: str, text: str, length: int) -> DataFr
     kinds = write_parquet(kinds, f"{run_dir}/kinds")
     whole = posts.join(kinds.where("n > 1").select("anchor", "run"), ["anchor", "run"]).select("key", "first", "last")
 
-    # Where runs of one anchor differ, their windows are compared one by one.
-    mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
-    asked = kinds.join(mixed, "anchor").groupBy("one.key").agg(F.collect_list("one").alias("ranges"))
-
-    @F.arrow_udf("array<struct<window:long, first:long>>")
-    def windows(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        rows, hashes, starts = [], [], []
-        for row, (value, spans) in enumerate(zip(texts, ranges, strict=True)):
-            data = np.frombuffer(value.as_py().encode(), np.uint8)
-            for first, last in zip(*(spans.values.field(f).to_numpy() for f in ("first", "last")), strict=True):
-                hashes.append(span_hashes(data[first : last + length], (length,))[0].view(np.int64))
-                starts.append(np.arange(first, last + 1))
-                rows.append(np.full(last - first + 1, row))
-        rows, hashes, starts = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (rows, hashes, starts))
-        return _lists(rows, len(texts), {"window": hashes, "first": starts})
-
-    single = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(asked, "key")
-    single = single.select("key", F.explode(windows("text", "ranges")).alias("w")).select("w.window", "key", "w.first")
-    ordered = single.repartition("window").sortWithinPartitions("window")
-    return whole.unionByName(ordered.mapInArrow(_neighbours_alike, "key long, first long, last long"))
-
-
-def _neighbours_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of windows sorted by hash, those that have an equal neighbour."""
-    held, known = [np.zeros(0, np.int64)] * 3, False
-    for batch in itertools.chain(batches, [None]):
-        if batch is not None:
-            held = [np.append(h, c.to_numpy(zero_copy_only=False)) for h, c in zip(held, batch.columns, strict=True)]
-        window, key, first = held
-        same = window[1:] == window[:-1]
-        alike = np.append(same, False) | np.append(known, same)[: len(window)]
-        # The last window waits for its next neighbour.
-        cut = len(window) - (batch is not None and len(window) > 0)
-        chosen = np.flatnonzero(alike[:cut])
-        yield pa.RecordBatch.from_arrays([pa.array(key[chosen]), pa.array(first[chosen]), pa.array(first[chosen])], names=["key", "first", "last"])
-        held, known = [h[cut:] for h in held], bool(cut < len(window) and alike[-1])
+    # Where runs of one anchor differ, parts of them may be equal still.
+    mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > _CROWDED).alias("crowded"))
+    asked = kinds.join(mixed, "anchor").groupBy("one.key").agg(F.collect_list(F.struct("anchor", "crowded", "one.first", "one.last")).alias("ranges"))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    pieces = texts.join(asked, "key").select("key", F.explode(_anchored_pieces(length)("text", "ranges")).alias("p")).select("key", "p.*")
+    pieces = write_parquet(pieces, f"{run_dir}/pieces")
+    grouped = pieces.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
+    sorted_parts = grouped.mapInArrow(_sort_pieces(length), "key long, first long, last long")
+
+    @F.arrow_udf("array<long>")
+    def windows(column: pa.Array) -> pa.Array:
+        hashes = [span_hashes(np.frombuffer(piece.as_py(), np.uint8), (length,))[0].view(np.int64) for piece in column]
+        return pa.array(hashes, pa.list_(pa.int64()))
+
+    single = pieces.where("crowded").select("key", "first", F.posexplode(windows("piece")).alias("place", "window"))
+    twice = single.groupBy("window").count().where("count > 1").select("window")
+    start = F.col("first") + F.col("place")
+    counted = single.join(twice, "window").select("key", start.alias("first"), start.alias("last"))
+    return whole.unionByName(sorted_parts).unionByName(counted)
+
+
+def _anchored_pieces(length: int):
+    """Cut runs into pieces whose windows all have the same first occurrence of the anchor.
+
+    A piece holds the bytes of its windows; ``first`` is the start of its first
+    window and ``at`` the place of the anchor within the piece.
+    """
+
+    @F.arrow_udf("array<struct<anchor:long, crowded:boolean, first:long, at:int, piece:binary>>")
+    def pieces(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        rows = []
+        for value, spans in zip(texts, ranges, strict=True):
+            data, out = value.as_py().encode(), []
+            anchors, crowded, firsts, lasts = (spans.values.field(f).to_numpy(zero_copy_only=False) for f in ("anchor", "crowded", "first", "last"))
+            for k in range(0, len(anchors), _SPANS):
+                some = slice(k, k + _SPANS)
+                sizes = lasts[some] + length - firsts[some]
+                begins = np.cumsum(sizes) - sizes
+                joined = b"".join(data[a : b + length] for a, b in zip(firsts[some].tolist(), lasts[some].tolist(), strict=True))
+                grams = span_hashes(np.frombuffer(joined, np.uint8), (_GRAM,))[0].view(np.int64)
+                found = np.flatnonzero(grams == np.repeat(anchors[some], sizes)[: len(grams)])
+                owner = np.searchsorted(begins, found, "right") - 1
+                places = found - begins[owner] + firsts[some][owner]
+                previous = -1
+                for span, place in zip((owner + k).tolist(), places.tolist(), strict=True):
+                    start = int(firsts[span]) if span != previous else start
+                    stop = min(int(lasts[span]), place)
+                    if start <= stop:
+                        out.append((int(anchors[span]), bool(crowded[span]), start, place - start, data[start : stop + length]))
+                    start, previous = place + 1, span
+            rows.append([dict(zip(("anchor", "crowded", "first", "at", "piece"), x, strict=True)) for x in out])
+        kind = pa.struct([("anchor", pa.int64()), ("crowded", pa.bool_()), ("first", pa.int64()), ("at", pa.int32()), ("piece", pa.binary())])
+        return pa.array(rows, pa.list_(kind))
+
+    return pieces
+
+
+def shallow_groups(strings: list[bytes], shallow: int) -> Iterator[list[int]]:
+    """Multikey quicksort by the first ``shallow`` bytes; gives each group of strings that share them, in order."""
+    todo = [(list(range(len(strings))), 0)]
+    while todo:
+        members, depth = todo.pop()
+        if len(members) < 2:
+            continue
+        if depth >= shallow:
+            yield members
+            continue
+        end = min(depth + 8, shallow)
+        pivot = strings[members[len(members) // 2]][depth:end]
+        less, same, more = [], [], []
+        for i in members:
+            part = strings[i][depth:end]
+            (same if part == pivot else less if part < pivot else more).append(i)
+        todo += [(more, depth), (same, end), (less, depth)]
+
+
+def common_prefix(a: bytes, b: bytes) -> int:
+    """How many first bytes two strings share."""
+    n = min(len(a), len(b))
+    return n - ((int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])).bit_length() + 7) // 8
+
+
+def blind_trie(strings: list[bytes], members: list[int]) -> tuple | list[int]:
+    """A trie that keeps only the depths where strings part.
+
+    An inner node is ``(depth, children by next byte)``, a leaf the list of
+    equal strings. An insertion descends without comparing, then compares
+    with the one string it arrives at. Byte -1 stands for a string's end.
+    """
+
+    def letter(i: int, depth: int) -> int:
+        return strings[i][depth] if depth < len(strings[i]) else -1
+
+    root: tuple | list[int] = [members[0]]
+    for i in members[1:]:
+        node, path = root, []
+        while isinstance(node, tuple):
+            path.append(node)
+            node = node[1].get(letter(i, node[0])) or next(iter(node[1].values()))
+        other = node[0]
+        if strings[i] == strings[other]:
+            node.append(i)
+            continue
+        depth = common_prefix(strings[i], strings[other])
+        below = node
+        while path and path[-1][0] > depth:
+            below = path.pop()
+        if path and path[-1][0] == depth:
+            path[-1][1][letter(i, depth)] = [i]
+            continue
+        parting = (depth, {letter(other, depth): below, letter(i, depth): [i]})
+        if path:
+            path[-1][1][letter(i, path[-1][0])] = parting
+        else:
+            root = parting
+    return root
+
+
+def repeated_offsets(before: list[bytes], after: list[bytes], length: int) -> dict[int, int]:
+    """For strings cut in two at an anchor, which windows around the anchor stand in another string too.
+
+    ``before`` is read backwards from the anchor. Bit d of a string's result is
+    set when its window that starts d bytes before the anchor repeats.
+    """
+    found: dict[int, int] = {}
+
+    def visit(node: tuple | list[int]) -> list[int]:
+        if isinstance(node, tuple):
+            depth, below = node[0], [i for child in node[1].values() for i in visit(child)]
+        else:
+            depth, below = len(after[node[0]]), node
+        if len(below) > 1:
+            below = sorted(below, key=before.__getitem__)
+            for a, b in itertools.pairwise(below):
+                reach = common_prefix(before[a], before[b])
+                if reach >= length - depth:
+                    bits = (2 << reach) - (1 << max(0, length - depth))
+                    found[a] = found.get(a, 0) | bits
+                    found[b] = found.get(b, 0) | bits
+        return below
+
+    for members in shallow_groups(after, _GRAM):
+        visit(blind_trie(after, members))
+    return found
+
+
+def _sort_pieces(length: int):
+    """Find the repeated windows of pieces that come sorted by anchor."""
+
+    def compare(rows: list[tuple]) -> pa.RecordBatch:
+        before = [piece[:at][::-1] for _, _, _, at, piece in rows]
+        after = [piece[at:] for _, _, _, at, piece in rows]
+        out = []
+        for i, bits in repeated_offsets(before, after, length).items():
+            key, _, first, at, _ = rows[i]
+            low = 0
+            while bits:
+                skip = (bits & -bits).bit_length() - 1
+                bits >>= skip
+                low += skip
+                run = (~bits & (bits + 1)).bit_length() - 1
+                out.append((key, first + at - low - run + 1, first + at - low))
+                bits >>= run
+                low += run
+        columns = zip(*out, strict=True) if out else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["key", "first", "last"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        for batch in batches:
+            held += zip(*(batch.column(c).to_pylist() for c in ("key", "anchor", "first", "at", "piece")), strict=True)
+            # The last anchor may go on in the next batch.
+            cut = len(held)
+            while cut and held[cut - 1][1] == held[-1][1]:
+                cut -= 1
+            if cut:
+                yield compare(held[:cut])
+                held = held[cut:]
+        if held:
+            yield compare(held)
+
+    return run
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", *, length: int = 200) -> DataFrame:

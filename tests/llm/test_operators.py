@@ -173,7 +173,9 @@ def test_automaton_accepts_one_edit():
     assert automaton.match(split_words(data, np.array([0, len(data)]), ALPHANUMERIC_WORDS)).tolist() == [2, 0, 1, 1, 1, 0, 2, 1, 2, 0, 0, 2, 0]
 
 
-def test_passages_that_repeat_go_byte_for_byte(docs, texts):
+@pytest.mark.parametrize("crowded", [4096, 2])
+def test_passages_that_repeat_go_byte_for_byte(docs, texts, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_passages, "_CROWDED", crowded)
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(b[k : k + 200] for b in data.values() for k in range(len(b) - 199))
     found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(docs).collect()}
@@ -187,6 +189,19 @@ def test_passages_that_repeat_go_byte_for_byte(docs, texts):
         assert (bytes(found[i].kept), found[i].n_bytes, found[i].n_removed, found[i].n_spans) == (kept, len(b), sum(gone), spans)
 
 
+def test_sorted_suffixes_show_the_windows_that_repeat():
+    rng = random.Random(3)
+    for _ in range(40):
+        anchor = bytes(rng.choice(b"ab") for _ in range(32))
+        rows = [[bytes(rng.choice(b"ab") for _ in range(rng.randrange(8))) for _ in range(2)] for _ in range(rng.randrange(2, 30))]
+        before, after = [b for b, _ in rows], [anchor + a for _, a in rows]
+        windows = [{d: (b[:d], a[: 36 - d]) for d in range(5) if len(b) >= d and len(a) >= 36 - d} for b, a in zip(before, after, strict=True)]
+        count = Counter((d, w) for found in windows for d, w in found.items())
+        expected = [sum(1 << d for d, w in found.items() if count[d, w] > 1) for found in windows]
+        bits = repeated_passages.repeated_offsets(before, after, 36)
+        assert [bits.get(i, 0) & 31 for i in range(len(rows))] == expected
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=x>Home</a></nav>
     <div class="cookie-notice">We use cookies.</div><main><article><h1>Head &amp; title</h1><p>First   <b>bold</b> part.<p>Second&nbsp;part.
