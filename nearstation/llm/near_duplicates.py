@@ -10,6 +10,13 @@ agree often enough, each list passes on its most similar ones that hold it
 together, so a group of a million copies gives about a million pairs and not
 their square. Every pair passed on is confirmed on the whole shingle sets.
 Long lists are compared in blocks, dealt anew for each coordinate.
+
+The pairs left out can matter only between classes that are still apart. A
+second search finds all of those: the coordinates fall into so many groups that
+one of them must agree as a whole, classes are posted under the values of each
+group, and every list's members outside its main component are compared with
+all of the list, by the smallest 256 hashes of their sets. Those are a small
+set's whole content, so few pairs that are not links are passed on.
 """
 
 from __future__ import annotations
@@ -23,17 +30,18 @@ from pyspark.sql import functions as F
 
 from nearstation.io import new_run_dir, read_table, write_parquet
 from nearstation.llm.components import connected_components
-from nearstation.llm.text_arrays import limit_batches, shingle_sets
+from nearstation.llm.text_arrays import limit_batches, mix64, shingle_sets
 
 _COORDINATES = 48
 _BLOCK = 512
+_LOWEST = 256
 _CROWDED = 2000  # a list with more than this part of all postings is spread over several tasks
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, _COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _matches(similarity: float) -> int:
-    """Agreeing coordinates asked of a pair: three standard deviations below what ``similarity`` gives."""
-    return int(_COORDINATES * similarity - 3 * (_COORDINATES * similarity * (1 - similarity)) ** 0.5)
+    """Agreeing coordinates asked of a pair: four standard deviations below what ``similarity`` gives."""
+    return int(_COORDINATES * similarity - 4 * (_COORDINATES * similarity * (1 - similarity)) ** 0.5)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -45,20 +53,25 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketches(words: int, prefix: int):
-    @F.arrow_udf("struct<n:long, set_a:long, set_b:long, prefix:array<int>, sketch:binary>")
+    @F.arrow_udf("struct<n:long, set_a:long, set_b:long, prefix:array<int>, sketch:binary, joint:array<long>, lowest:binary>")
     def sketch(texts: pa.Array) -> pa.Array:
-        sets, prefixes, sketches = [], [], []
+        sets, prefixes, sketches, joint, smallest = [], [], [], [], []
+        groups = np.arange(prefix) * _COORDINATES // prefix
         for shingles in shingle_sets(texts, words):
             lowest = signature(shingles)
             sets.append((len(shingles), int(shingles.sum(dtype=np.uint64).view(np.int64)), int((shingles * (shingles >> np.uint64(7))).sum(dtype=np.uint64).view(np.int64))))
+            smallest.append((shingles[:_LOWEST] >> np.uint64(32)).astype(np.uint32).tobytes())
             prefixes.append(lowest[:prefix].view(np.int32))
+            joint.append(mix64(np.add.reduceat(lowest * _FACTORS, groups)).view(np.int64))
             sketches.append((lowest * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8).tobytes())
         sizes, a, b = zip(*sets, strict=True) if sets else ((), (), ())
         flat = pa.array(np.concatenate(prefixes) if prefixes else np.zeros(0, np.int32))
+        lowest_hashes = pa.array(smallest, pa.binary())
+        joined = pa.array(np.concatenate(joint) if joint else np.zeros(0, np.int64))
         offsets = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * prefix)
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.ListArray.from_arrays(offsets, flat), pa.array(sketches, pa.binary())],
-            names=["n", "set_a", "set_b", "prefix", "sketch"],
+            [pa.array(sizes, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.ListArray.from_arrays(offsets, flat), pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(offsets, joined), lowest_hashes],
+            names=["n", "set_a", "set_b", "prefix", "sketch", "joint", "lowest"],
         )
 
     return sketch
@@ -128,6 +141,69 @@ def _compare_lists(matches: int, similarity: float):
     return run
 
 
+def may_be_similar(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    """Whether sets with these smallest hashes can reach ``similarity``; four standard deviations are allowed for the unseen rest."""
+    whole = len(a) < _LOWEST and len(b) < _LOWEST
+    if not whole:  # both are complete up to the smaller of their last values
+        end = min(x[-1] for x in (a, b) if len(x) == _LOWEST)
+        a, b = a[: np.searchsorted(a, end, "right")], b[: np.searchsorted(b, end, "right")]
+    values = np.sort(np.concatenate([a, b]))
+    both = np.count_nonzero(values[1:] == values[:-1])
+    union = len(values) - both
+    slack = 1 if whole else 1 + 4 * (similarity * (1 - similarity) * union) ** 0.5
+    return both + slack >= similarity * union
+
+
+def _compare_apart(matches: int, similarity: float):
+    """Compare members of a list with a block of it, each pair only in the first list that both are in."""
+
+    def arrays(side: pa.StructScalar) -> list[np.ndarray]:
+        rows = side.values
+        numbers = [rows.field(f).to_numpy() for f in ("id", "n", "component")]
+        sketches = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint8).reshape(len(rows), -1)
+        return [*numbers, sketches, np.array(rows.field("joint").to_pylist(), np.int64), rows.field("lowest")]
+
+    @F.arrow_udf("array<struct<a:long, b:long>>")
+    def compare(places: pa.Array, outside: pa.Array, everyone: pa.Array) -> pa.Array:
+        out = []
+        for place, left, right in zip(places.to_pylist(), outside, everyone, strict=True):
+            ids, n, component, sketch, joint, lowest = arrays(left)
+            ids_b, n_b, component_b, sketch_b, joint_b, lowest_b = arrays(right)
+            sets = [np.frombuffer(x, np.uint32) for x in lowest_b.to_pylist()]
+            found = []
+            for k, own in enumerate(lowest.to_pylist()):
+                near = np.flatnonzero((component_b != component[k]) & (np.minimum(n_b, n[k]) >= similarity * np.maximum(n_b, n[k])))
+                near = near[np.count_nonzero(sketch_b[near] == sketch[k], axis=1) >= matches]
+                near = near[~(joint_b[near, :place] == joint[k, :place]).any(axis=1)]
+                own = np.frombuffer(own, np.uint32)
+                found += [{"a": min(ids[k], ids_b[m]), "b": max(ids[k], ids_b[m])} for m in near if may_be_similar(own, sets[m], similarity)]
+            out.append(found)
+        return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    return compare
+
+
+def _pairs_apart(classes: DataFrame, sketched: DataFrame, groups: DataFrame, matches: int, similarity: float) -> DataFrame:
+    """``a, b``: every pair of classes in different components that may be similar enough."""
+    labelled = classes.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+    posted = labelled.select(F.posexplode("joint").alias("place", "value"), "component", "id")
+    sizes = posted.groupBy("place", "value", "component").count().groupBy("place", "value")
+    mixed = sizes.agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size"), F.count("*").alias("components")).where("components > 1")
+    members = posted.join(mixed.drop("components"), ["place", "value"])
+    alike = ["id", "n", "set_a", "set_b"]
+    needed = labelled.join(members.select("id").distinct(), "id", "left_semi").select(*alike, "component")
+    needed = sketched.join(needed, alike).dropDuplicates(["id"]).select("id", F.struct("id", "n", "component", "sketch", "joint", "lowest").alias("member"))
+    members = members.join(needed, "id")
+
+    def blocks(rows: DataFrame, size: str, name: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("id"), F.ceil(F.expr(size) / _BLOCK))
+        return rows.groupBy("place", "value", part.alias(f"part_{name}")).agg(F.collect_list("member").alias(name))
+
+    outside = blocks(members.where("component != main.component"), "size - main.count", "outside")
+    both = outside.join(blocks(members, "size", "everyone"), ["place", "value"])
+    return both.select(F.explode(_compare_apart(matches, similarity)("place", "outside", "everyone")).alias("p")).select("p.*").distinct()
+
+
 def _confirm(words: int, percent: int):
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -154,7 +230,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sketch = _sketches(words, _COORDINATES - matches + 1)
     sketched = write_parquet(docs.select(F.col(key).alias("id"), sketch(text).alias("s")).select("id", "s.*"), f"{run_dir}/sketches")
     alike = ["n", "set_a", "set_b"]
-    classes = sketched.where("n > 0").groupBy(*alike).agg(F.min_by(F.struct("id", "prefix", "sketch"), "id").alias("first"))
+    classes = sketched.where("n > 0").groupBy(*alike).agg(F.min_by(F.struct("id", "prefix", "sketch", "joint"), "id").alias("first"))
     classes = write_parquet(classes.select(*alike, "first.*"), f"{run_dir}/classes")
 
     posted = classes.select("id", "n", "sketch", F.posexplode("prefix").alias("place", "value"))
@@ -170,11 +246,19 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     pairs = sorted_lists.mapInArrow(_compare_lists(matches, percent / 100), "a long, b long").distinct()
     pairs = write_parquet(pairs, f"{run_dir}/pairs")
 
-    named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = write_parquet(docs.select(F.col(key).alias("id"), F.col(text).alias("text")).dropDuplicates(["id"]).join(named, "id"), f"{run_dir}/texts")
-    left, right = (texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    links = pairs.join(left, "a").join(right, "b").where(_confirm(words, percent)("text_a", "text_b")).select("a", "b")
-    groups = connected_components(links, run_dir)
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).dropDuplicates(["id"]).join(named, "id")
+        texts = write_parquet(texts, f"{run_dir}/texts-{name}")
+        left, right = (texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
+        links = pairs.join(left, "a").join(right, "b").where(_confirm(words, percent)("text_a", "text_b")).select("a", "b")
+        return write_parquet(links, f"{run_dir}/links-{name}")
+
+    links = confirmed(pairs, "strongest")
+    groups = connected_components(links, f"{run_dir}/strongest")
+    apart = _pairs_apart(classes, sketched, groups, matches, percent / 100).join(pairs, ["a", "b"], "left_anti")
+    more = confirmed(write_parquet(apart, f"{run_dir}/apart"), "apart")
+    groups = connected_components(links.union(more), f"{run_dir}/all")
 
     members = classes.select(*alike, "id").join(groups, F.col("id") == F.col("node"), "left")
     members = members.select(*alike, F.coalesce("component", "id").alias("component_id"))

@@ -173,6 +173,27 @@ def test_automaton_accepts_one_edit():
     assert automaton.match(split_words(data, np.array([0, len(data)]), ALPHANUMERIC_WORDS)).tolist() == [2, 0, 1, 1, 1, 0, 2, 1, 2, 0, 0, 2, 0]
 
 
+def test_no_link_is_lost_in_a_large_group_of_borderline_copies(spark):
+    rng = random.Random(12)
+    base, texts = [f"w{k}" for k in range(150)], []
+    for _ in range(700):  # most pairs are just below the limit, some just above it
+        words = list(base)
+        for k in rng.sample(range(150), rng.randrange(1, 4)):
+            words[k] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    component = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            both = len(a & sets[j])
+            if component[i] != component[j] and 100 * both >= 92 * (len(a) + len(sets[j]) - both):
+                old, new = max(component[i], component[j]), min(component[i], component[j])
+                component = [new if c == old else c for c in component]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs, percent=92).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(component))
+
+
 @pytest.mark.parametrize("crowded", [4096, 2])
 def test_passages_that_repeat_go_byte_for_byte(docs, texts, monkeypatch, crowded):
     monkeypatch.setattr(repeated_passages, "_CROWDED", crowded)
