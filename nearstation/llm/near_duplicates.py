@@ -183,7 +183,7 @@ def _compare_apart(matches: int, similarity: float):
     return compare
 
 
-def _pairs_apart(classes: DataFrame, sketched: DataFrame, groups: DataFrame, matches: int, similarity: float) -> DataFrame:
+def _pairs_apart(classes: DataFrame, sketched: DataFrame, groups: DataFrame, matches: int, similarity: float, run_dir: str) -> DataFrame:
     """``a, b``: every pair of classes in different components that may be similar enough."""
     labelled = classes.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
     posted = labelled.select(F.posexplode("joint").alias("place", "value"), "component", "id")
@@ -192,6 +192,7 @@ def _pairs_apart(classes: DataFrame, sketched: DataFrame, groups: DataFrame, mat
     members = posted.join(mixed.drop("components"), ["place", "value"])
     alike = ["id", "n", "set_a", "set_b"]
     needed = labelled.join(members.select("id").distinct(), "id", "left_semi").select(*alike, "component")
+    needed = write_parquet(needed, f"{run_dir}/needed")
     needed = sketched.join(needed, alike).dropDuplicates(["id"]).select("id", F.struct("id", "n", "component", "sketch", "joint", "lowest").alias("member"))
     members = members.join(needed, "id")
 
@@ -248,7 +249,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).dropDuplicates(["id"]).join(named, "id")
+        # Once written, a short list has a known size, and Spark need not shuffle the texts to join it.
+        named = write_parquet(named, f"{run_dir}/named-{name}")
+        texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(named, "id", "left_semi").dropDuplicates(["id"])
         texts = write_parquet(texts, f"{run_dir}/texts-{name}")
         left, right = (texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
         links = pairs.join(left, "a").join(right, "b").where(_confirm(words, percent)("text_a", "text_b")).select("a", "b")
@@ -256,7 +259,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     links = confirmed(pairs, "strongest")
     groups = connected_components(links, f"{run_dir}/strongest")
-    apart = _pairs_apart(classes, sketched, groups, matches, percent / 100).join(pairs, ["a", "b"], "left_anti")
+    apart = _pairs_apart(classes, sketched, groups, matches, percent / 100, run_dir).join(pairs, ["a", "b"], "left_anti")
     more = confirmed(write_parquet(apart, f"{run_dir}/apart"), "apart")
     groups = connected_components(links.union(more), f"{run_dir}/all")
 
