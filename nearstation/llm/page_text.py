@@ -27,14 +27,18 @@ _TOKEN = re.compile(
 )
 _INLINE = set("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_BOILERPLATE = set("nav footer aside form menu dialog button head iframe".split())
+_BOILERPLATE = set("nav footer aside menu dialog button head iframe".split())
 _CONTENT = set("article main".split())
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Names that tell what an element has or is filed under, not what it is.
+_ABOUT = re.compile(r"(?:^|(?<=\s))(?:has|with|without|no|category|tag)[_-]\S*", re.I)
 _BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|login|masthead|menu"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|login|masthead|menu"
     r"|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I
 )
+_HEADER_NAME = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
 _CERTAIN = 1000
+_SIGN = 60
 
 
 @dataclass
@@ -45,25 +49,70 @@ class Block:
     boilerplate: int  # cost of calling it content
 
 
+@dataclass
+class Element:
+    name: str
+    number: int
+    certain: bool  # boilerplate by its kind, or within such an element
+    article: bool  # within an article
+    signs: tuple[int, ...]  # elements from the outermost to this one that look like boilerplate
+
+
+def _looks_like_boilerplate(name: str, attributes: str, article: bool) -> bool:
+    if name in _CONTENT or name in ("html", "body"):
+        return False
+    names = _ABOUT.sub("", " ".join(x for m in _NAMES.findall(attributes) for x in m if x)) if attributes else ""
+    # The header of an article holds its title.
+    return name == "form" or bool(names and (_BOILERPLATE_NAMES.search(names) or not article and _HEADER_NAME.search(names)))
+
+
+def _sign_costs(held: list[tuple[tuple[int, ...], int]], forms: set[int]) -> dict[int, int]:
+    """What each element that looks like boilerplate adds to the cost of calling its text content.
+
+    ``held`` has the signs and the unlinked length of each block. The cost falls
+    as the element holds more of the page's text: a wrapper around nearly all of
+    it is not boilerplate, whatever its name.
+    """
+    own: dict[tuple[int, ...], int] = {}
+    for signs, length in held:
+        own[signs] = own.get(signs, 0) + length
+    inside: dict[int, int] = {}
+    around: dict[int, tuple[int, ...]] = {}
+    for signs, length in own.items():
+        for depth, sign in enumerate(signs):
+            inside[sign] = inside.get(sign, 0) + length
+            around[sign] = signs[:depth]
+    costs = {}
+    for sign, outer in around.items():
+        # A lone notice on a page without other text stays a notice.
+        outside = 5 * sum(own.get(outer[:k], 0) for k in range(len(outer) + 1)) + 100 * (sign not in forms)
+        costs[sign] = int(_SIGN * min(1.0, outside / max(1, inside[sign])) ** 2)
+    return costs
+
+
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page with their costs; markup that is cut off at the end is left out."""
     blocks: list[Block] = []
-    # Open block elements: name, number, certainly boilerplate, within an article.
-    path = [("", 0, False, False)]
+    held: list[tuple[tuple[int, ...], int]] = []
+    path = [Element("", 0, False, False, ())]
+    # Elements that look like boilerplate but hold the page's article, and those that are forms.
+    cleared: set[int] = set()
+    forms: set[int] = set()
     pieces: list[str] = []
     linked = at = count = 0
-    in_link = False
+    in_link = contents = articles = False
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            _, parent, boilerplate, article = path[-1]
+            inner = path[-1]
             share = min(1.0, linked / len(text))
-            keep = 20 * article + min(len(text), 400) // 40 + 3 * (text[-1] in ".!?…\"”»")
-            drop = _CERTAIN if boilerplate else 3 + int(25 * share * (1 - 0.8 * article))
-            blocks.append(Block(text, parent, keep, drop))
+            keep = 20 * inner.article + min(len(text), 400) // 40 + 3 * (text[-1] in ".!?…\"”»")
+            drop = _CERTAIN if inner.certain else 3 + int(25 * share * (1 - 0.8 * inner.article))
+            blocks.append(Block(text, inner.number, keep, drop))
+            held.append((inner.signs, 0 if inner.certain else int(len(text) * (1 - share))))
         linked = 0
 
     for token in _TOKEN.finditer(page):
@@ -83,20 +132,32 @@ def page_blocks(page: str) -> list[Block]:
         close()
         if token[2]:
             for depth in range(len(path) - 1, 0, -1):
-                if path[depth][0] == name:
+                if path[depth].name == name:
                     del path[depth:]
                     break
         elif name not in _VOID:
-            if path[-1][0] == name and name in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
+            if path[-1].name == name and name in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
                 path.pop()
-            _, _, boilerplate, article = path[-1]
-            if not boilerplate:
-                names = " ".join(filter(None, (x for m in _NAMES.findall(token[4]) for x in m))) if token[4] else ""
-                boilerplate = name in _BOILERPLATE or name == "header" and not article or bool(names and name not in ("html", "body") and _BOILERPLATE_NAMES.search(names))
+            outer = path[-1]
             count += 1
-            path.append((name, count, boilerplate, article or name in _CONTENT))
+            signs = outer.signs
+            if name == "main" or name == "article" and (outer.article or not contents) and not articles:
+                # Later articles in such elements are comments and teasers.
+                cleared.update(signs)
+            contents = contents or name in _CONTENT
+            articles = articles or name == "article"
+            certain = outer.certain or name in _BOILERPLATE or name == "header" and not outer.article
+            if not certain and _looks_like_boilerplate(name, token[4], outer.article):
+                signs = (*signs, count)
+                if name == "form":
+                    forms.add(count)
+            path.append(Element(name, count, certain, outer.article or name in _CONTENT, signs))
     pieces.append(page[at:])
     close()
+    held = [(tuple(s for s in signs if s not in cleared), length) for signs, length in held]
+    costs = _sign_costs(held, forms)
+    for block, (signs, _) in zip(blocks, held, strict=True):
+        block.boilerplate += max((costs[s] for s in signs), default=0)
     return blocks
 
 

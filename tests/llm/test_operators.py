@@ -234,6 +234,30 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in found] == [expected, "", "", "Cut off & done."]
 
 
+LONG = "The river rose for three days after the storm, and the lower fields were under water until the month was over. " * 3
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='has-sidebar'>{menu}<p>{text}</p><p>{text}</p>{comments}</div>",
+        "<div class='content-sidebar-wrap'>{menu}<p>{text}</p><p>{text}</p>{comments}</div>",
+        "<form id='page'>{menu}<p>{text}</p><p>{text}</p>{comments}</form>",
+        "<div class='widget'>{menu}<article class='post category-social-media share'><p>{text}</p><p>{text}</p></article></div>{comments}",
+        "<form><main class='search'><p>{text}</p><p>{text}</p></main>{comments}</form>",
+    ],
+)
+def test_names_and_forms_around_the_main_text_do_not_drop_it(page):
+    menu = "<ul class='menu'><li><a href='/'>Home</a></li><li><a href='/new'>News</a></li></ul>"
+    comments = f"<div id='comments'><article class='comment'><p>{LONG}</p></article></div>" if "article" in page or "main" in page else "<div id='comments'><p>Well said.</p></div>"
+    assert page_text.main_text(page.format(menu=menu, text=LONG, comments=comments)) == f"{LONG.strip()}\n{LONG.strip()}"
+
+
+def test_the_header_of_an_article_is_its_title():
+    page = "<article><header class='entry-header'><h1>High water</h1></header><p>The river rose.</p><div class='share'>Share this.</div></article>"
+    assert page_text.main_text(page) == "High water\nThe river rose."
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(8)
     for _ in range(50):
