@@ -3,7 +3,7 @@
 A page becomes a row of text blocks. Signs such as the surrounding elements,
 class names, links and length give each block a cost for being called content
 and one for being called boilerplate. Neighbouring blocks, and blocks of one
-parent, pay when their labels differ. The labelling of least total cost is a
+enclosing element, pay when their labels differ. The labelling of least total cost is a
 minimum cut between the two labels, found with maximum flow.
 """
 
@@ -37,6 +37,8 @@ _BOILERPLATE_NAMES = re.compile(
     r"|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I
 )
 _HEADER_NAME = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_ITEMS = set("li dt dd".split())
 _CERTAIN = 1000
 _SIGN = 60
 
@@ -44,9 +46,11 @@ _SIGN = 60
 @dataclass
 class Block:
     text: str
-    parent: int
+    name: str
     content: int  # cost of calling it boilerplate
     boilerplate: int  # cost of calling it content
+    parents: tuple[int, int]  # the element that holds it beside others, and the next around that
+    zone: tuple[int, ...]  # the elements around it that look like boilerplate
 
 
 @dataclass
@@ -98,6 +102,8 @@ def page_blocks(page: str) -> list[Block]:
     # Elements that look like boilerplate but hold the page's article, and those that are forms.
     cleared: set[int] = set()
     forms: set[int] = set()
+    # By element: the one around it, and whether it holds others.
+    around, holds = [-1], [True]
     pieces: list[str] = []
     linked = at = count = 0
     in_link = contents = articles = False
@@ -110,8 +116,10 @@ def page_blocks(page: str) -> list[Block]:
             inner = path[-1]
             share = min(1.0, linked / len(text))
             keep = 20 * inner.article + min(len(text), 400) // 40 + 3 * (text[-1] in ".!?…\"”»")
-            drop = _CERTAIN if inner.certain else 3 + int(25 * share * (1 - 0.8 * inner.article))
-            blocks.append(Block(text, inner.number, keep, drop))
+            # Headings and list items are short by nature.
+            keep += inner.name in _ITEMS
+            drop = _CERTAIN if inner.certain else 3 * (inner.name not in _HEADINGS | _ITEMS) + int(25 * share * (1 - 0.8 * inner.article))
+            blocks.append(Block(text, inner.name, keep, drop, (inner.number, 0), ()))
             held.append((inner.signs, 0 if inner.certain else int(len(text) * (1 - share))))
         linked = 0
 
@@ -140,6 +148,9 @@ def page_blocks(page: str) -> list[Block]:
                 path.pop()
             outer = path[-1]
             count += 1
+            around.append(outer.number)
+            holds.append(False)
+            holds[outer.number] = True
             signs = outer.signs
             if name == "main" or name == "article" and (outer.article or not contents) and not articles:
                 # Later articles in such elements are comments and teasers.
@@ -158,6 +169,10 @@ def page_blocks(page: str) -> list[Block]:
     costs = _sign_costs(held, forms)
     for block, (signs, _) in zip(blocks, held, strict=True):
         block.boilerplate += max((costs[s] for s in signs), default=0)
+        parent = block.parents[0]
+        parent = parent if holds[parent] else around[parent]
+        block.parents = parent, around[parent]
+        block.zone = (-1,) if block.boilerplate >= _CERTAIN else signs
     return blocks
 
 
@@ -206,11 +221,13 @@ def main_text(page: str | None) -> str:
     blocks = page_blocks(page or "")
     edges, last = [], {}
     for k, block in enumerate(blocks):
-        if k:
-            edges.append((k - 1, k, 2))
-        if block.parent in last:
-            edges.append((last[block.parent], k, 2))
-        last[block.parent] = k
+        # What looks like boilerplate by its markup says nothing of the text around it.
+        for place, weight in ((None, 1), (block.parents[0], 2), (block.parents[1], 2)):
+            before = last.get((block.zone, place))
+            # A heading belongs to what follows it.
+            if before is not None and (place is None or block.name not in _HEADINGS):
+                edges.append((before, k, weight))
+            last[block.zone, place] = k
     kept = minimum_cut([b.content for b in blocks], [b.boilerplate for b in blocks], edges)
     return "\n".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 

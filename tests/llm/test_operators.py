@@ -258,6 +258,17 @@ def test_the_header_of_an_article_is_its_title():
     assert page_text.main_text(page) == "High water\nThe river rose."
 
 
+@pytest.mark.parametrize("menu", ["<nav><a href='/'>Home</a></nav>", "<ul class='menu'><li><a href='/'>Home</a></li></ul>", "<ul><li><a href='/'>Home</a></li><li><a href='/new'>News</a></li></ul>"])
+@pytest.mark.parametrize("wrap", ["{}", "<div>{}</div>"])
+def test_headings_and_lists_of_a_plain_page_stay(menu, wrap):
+    items = ["boats", "ropes", "lamps", "sand", "boots", "a map", "a saw", "nails"]
+    listed = "".join(f"<li>{x}</li>" for x in items)
+    content = wrap.format(f"<h2>High water</h2><p>{LONG}</p><ul>{listed}</ul><h3>Later</h3><p>{LONG}</p><ul>{listed}</ul>")
+    more = "<h3>More</h3><ul><li><a href='/a'>Low water</a></li><li><a href='/b'>No water</a></li></ul>"
+    expected = ["High water", LONG.strip(), *items, "Later", LONG.strip(), *items]
+    assert page_text.main_text(f"<body>{menu}{content}{more}<div>Printed by us</div><footer>Us</footer></body>").split("\n") == expected
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(8)
     for _ in range(50):
