@@ -271,10 +271,22 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest key, with its columns unchanged."""
-    groups = near_duplicate_groups(docs, key, text, **options)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("_key")).distinct()
-    return docs.join(kept, F.col(key) == F.col("_key"), "left_semi")
+    """One row of each near-duplicate group, the one with the smallest key, with its columns unchanged.
+
+    Rows are told apart by a number of their own, so a repeated key gives no
+    second copy and a row without a key counts like any other. Texts without
+    words are no copies of each other, but of rows that also share a key one stays.
+    """
+    # The numbers hold only once they are written: another scan could deal them differently.
+    run_dir = new_run_dir(docs.sparkSession, "numbered")
+    numbered = write_parquet(docs.withColumn("_row", F.monotonically_increasing_id()), run_dir)
+    groups = near_duplicate_groups(numbered, "_row", text, **options)
+    rows = groups.join(numbered.select("_row", F.col(key).alias("_key")), "_row")
+    worded = F.col("n_shingles") > 0
+    group = [F.when(worded, F.col("component_id")), F.when(~worded, F.col("_key")), F.when(~worded & F.col("_key").isNull(), F.col("_row"))]
+    first = F.min(F.struct(F.col("_key").isNull().alias("keyless"), "_key", "_row")).alias("first")
+    kept = rows.groupBy(*(g.alias(f"group_{k}") for k, g in enumerate(group))).agg(first).select("first._row")
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

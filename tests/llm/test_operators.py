@@ -121,6 +121,15 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_one_row_of_each_group_stays_whatever_its_key(spark):
+    rng = random.Random(9)
+    a, b, c, d = (prose(rng, 50) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, c), (None, d), (None, d), (None, b), (4, None), (4, None), (5, ""), (None, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = Counter(tuple(r) for r in near_duplicates.drop_near_duplicates(docs).collect())
+    assert kept == Counter([(1, a), (3, b), (3, c), (None, d), (4, None), (5, ""), (None, ""), (None, None)])
+
+
 def test_components_of_chains_and_rings(spark, tmp_path):
     links = [(i, i + 1) for i in range(1, 40)] + [(50, 51), (51, 52), (52, 50), (7, 7)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), str(tmp_path)).collect()
