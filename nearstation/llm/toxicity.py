@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,8 +29,8 @@ from nearstation.llm.text_arrays import ALPHANUMERIC_WORDS, limit_batches, shing
 _END = b"\0"  # closes terms that are whole words
 _MAX_TERMS = 400
 _CONTEXT = 160
-_OPENS = re.compile(r'["“«„][^"”»“]*$')
-_CLOSES = re.compile(r'^[^"“«„]*["”»“]')
+_MARKS = re.compile("|".join('"“”„«»\n').encode())
+_CLOSERS = {'"': '"', "“": "”", "„": "“”", "«": "»"}
 # Score parts of a text: its base, then exact, misspelled and quoted hits (each as log(1 + count)).
 _PRIOR = np.array([-4.0, 9.0, 4.0, 2.0])
 
@@ -101,11 +102,30 @@ class TermAutomaton:
         return best
 
 
-def _quoted(text: np.ndarray, start: int, end: int) -> bool:
-    """Whether quotation marks enclose the span within the context window."""
-    before = text[max(0, start - _CONTEXT) : start].tobytes().decode(errors="ignore")
-    after = text[end : end + _CONTEXT].tobytes().decode(errors="ignore")
-    return bool(_OPENS.search(before) and _CLOSES.search(after))
+def quotations(text: bytes) -> list[tuple[int, int]]:
+    """The spans between paired quotation marks, in order; marks are paired from the start of each paragraph.
+
+    A straight mark right after a letter or digit opens nothing, and one between
+    a space and a word opens anew, so a lone mark does not turn the rest around.
+    """
+    spans, opener, start = [], "", 0
+    for found in _MARKS.finditer(text):
+        mark = found[0].decode()
+        before, after = text[max(0, found.start() - 1) : found.start()], text[found.end() : found.end() + 1]
+        if mark == "\n":
+            opener = ""
+        elif opener and mark in _CLOSERS[opener] and not (mark == '"' and not before.strip() and after.strip()):
+            spans.append((start, found.start()))
+            opener = ""
+        elif mark in _CLOSERS and not (mark == '"' and (before.isalnum() or before > b"\x7f")) and (not opener or mark == opener):
+            opener, start = mark, found.end()
+    return spans
+
+
+def _quoted(spans: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether the hit lies in a quotation, with both marks within the context window."""
+    k = bisect_right(spans, (start, end)) - 1
+    return any(a <= start and end <= b and start - a <= _CONTEXT and b - end <= _CONTEXT for a, b in spans[max(k, 0) : k + 2])
 
 
 def count_hits(texts: pa.Array, automaton: TermAutomaton) -> np.ndarray:
@@ -115,10 +135,13 @@ def count_hits(texts: pa.Array, automaton: TermAutomaton) -> np.ndarray:
         words = split_words(data, offsets, ALPHANUMERIC_WORDS)
         best = automaton.match(words)
         part = np.zeros((len(offsets) - 1, 3))
+        last = -1
         for k in np.flatnonzero(best):
             row = int(np.searchsorted(words.offsets, k, "right")) - 1
-            text, base = data[offsets[row] : offsets[row + 1]], offsets[row]
-            kind = 2 if _quoted(text, words.starts[k] - base, words.ends[k] - base) else 2 - best[k]
+            if row != last:
+                base, last = int(offsets[row]), row
+                spans = quotations(data[base : offsets[row + 1]].tobytes())
+            kind = 2 if _quoted(spans, int(words.starts[k]) - base, int(words.ends[k]) - base) else 2 - best[k]
             part[row, kind] += 1
         counts.append(part)
     return np.concatenate(counts) if counts else np.zeros((0, 3))

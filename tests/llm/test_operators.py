@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,6 +175,26 @@ def test_toxicity_on_held_out_labels(spark):
     assert scores[901] == scores[902] < scores[903] < scores[0] and scores[900] > scores[901]
 
 
+@pytest.mark.parametrize(
+    ("text", "quoted"),
+    [
+        ('said "fine" you grumblor and left "now"', False),
+        ('said "fine" and "you grumblor" and left', True),
+        ('"you grumblor," they said', True),
+        ('a 5" pipe, you grumblor, and "now"', False),
+        ('an "open mark, you grumblor, and "now"', False),
+        ('an "open mark\nyou grumblor" they said', False),
+        ("said “fine” you grumblor and left “now”", False),
+        ("„you grumblor there“ and «so»", True),
+        ("«so» you grumblor «so»", False),
+    ],
+)
+def test_only_hits_within_a_quotation_are_quoted(text, quoted):
+    # The term and the texts are made up for this test.
+    automaton = toxicity.TermAutomaton.build([b"grumblor\0"])
+    assert toxicity.count_hits(pa.array(["", text]), automaton).tolist() == [[0, 0, 0], [0, 0, 1] if quoted else [1, 0, 0]]
+
+
 def test_automaton_accepts_one_edit():
     from nearstation.llm.text_arrays import ALPHANUMERIC_WORDS, split_words
 
