@@ -6,8 +6,9 @@ intersected with the Levenshtein automaton of one edit, which gives one state
 table that recognises every term and every misspelling of it; all words of a
 batch step through it together. The text around each hit tells whether it is
 quoted. A small logistic model turns the counts of exact, misspelled and quoted
-hits into a score. Edits are counted in UTF-8 bytes, and a term's first byte
-must be right.
+hits into a score. Edits are counted in UTF-8 bytes. The first letter may be
+wrong only in terms that are whole words, and not in words that clean labelled
+texts hold as well.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +41,15 @@ class TermAutomaton:
     """States and byte transitions that recognise terms with at most one edit."""
 
     moves: np.ndarray  # next state by state and byte; 0 is the dead state, 1 the start
-    found: np.ndarray  # by state: 2 for a term, 1 for a misspelled one, 0 for none
+    found: np.ndarray  # by state: 3 for a term, 2 for a misspelled one, 1 for one with its first letter wrong, 0 for none
+    ordinary: frozenset[bytes] = frozenset()  # words that only look like a term with its first letter wrong
 
     @classmethod
-    def build(cls, terms: list[bytes]) -> TermAutomaton:
+    def build(cls, terms: list[bytes], first_letters: bool = False) -> TermAutomaton:
+        """``first_letters`` also finds whole words whose first letter is wrong, missing or preceded by another."""
         children: list[dict[int, int]] = [{}]
-        ends, correctable = set(), {0}
+        # Edits are 0, 1, or 2 for one at the first letter; that one stays on the paths of long whole words.
+        ends, correctable, whole = set(), {0}, set()
         for term in terms:
             node = 0
             for byte in term:
@@ -54,15 +58,19 @@ class TermAutomaton:
                     children.append({})
                 if len(term.rstrip(_END)) >= 5:
                     correctable.add(node)
+                    if first_letters and term.endswith(_END):
+                        whole.add(node)
             ends.add(node)
 
         def closed(nodes: set[tuple[int, int]]) -> frozenset:
             # Letters missing from the text are skipped in the trie.
             skipped = {(kid, 1) for node, edits in nodes if node and not edits for byte, kid in children[node].items() if byte and kid in correctable}
-            return frozenset(nodes | skipped)
+            return frozenset((node, edits) for node, edits in nodes | skipped if edits < 2 or not node or node in whole)
 
         letters = sorted({byte for kids in children for byte in kids} | {0})
-        numbers, todo = {frozenset(): 0, frozenset({(0, 0)}): 1}, [frozenset({(0, 0)})]
+        firsts = {(kid, 2) for kid in children[0].values() if kid in whole}
+        start = frozenset({(0, 0)} | firsts)
+        numbers, todo = {frozenset(): 0, start: 1}, [start]
         moves = [np.zeros(256, np.int32), None]
         other = next(b for b in range(1, 256) if b not in letters)
         for state in todo:
@@ -75,6 +83,8 @@ class TermAutomaton:
                     if node and byte and not edits and node in correctable:
                         after.add((node, 1))
                         after |= {(kid, 1) for letter, kid in children[node].items() if letter and kid in correctable}
+                    if not node and byte and not edits and whole:
+                        after |= {(0, 2)} | firsts
                 after = closed(after)
                 if after not in numbers:
                     numbers[after] = len(numbers)
@@ -85,11 +95,10 @@ class TermAutomaton:
                 else:
                     row[byte] = numbers[after]
             moves[numbers[state]] = row
-        found = [max([2 - edits for node, edits in state if node in ends], default=0) for state in numbers]
+        found = [max([3 - edits for node, edits in state if node in ends and (edits < 2 or node in whole and not children[node])], default=0) for state in numbers]
         return cls(np.stack(moves), np.array(found, np.int8))
 
-    def match(self, words) -> np.ndarray:
-        """For each word 2 if it is or begins with a term, 1 if it does so misspelled, else 0."""
+    def _best(self, words) -> np.ndarray:
         best = np.zeros(len(words.starts), np.int8)
         active, states, at = np.arange(len(best)), np.ones(len(best), np.int32), words.starts
         data = np.append(words.data, np.uint8(0))
@@ -101,6 +110,18 @@ class TermAutomaton:
             active, states, at = active[stay], states[stay], at[stay] + 1
         return best
 
+    def wrong_firsts(self, words) -> dict[int, bytes]:
+        """The words, by position, that are a term but for their first letter."""
+        return {int(k): words.data[words.starts[k] : words.ends[k]].tobytes() for k in np.flatnonzero(self._best(words) == 1)}
+
+    def match(self, words) -> np.ndarray:
+        """For each word 2 if it is or begins with a term, 1 if it does so misspelled, else 0."""
+        best = self._best(words)
+        for k in np.flatnonzero(best == 1):
+            if words.data[words.starts[k] : words.ends[k]].tobytes() not in self.ordinary:
+                best[k] = 2
+        return np.maximum(best - 1, 0)
+
 
 def quotations(text: bytes) -> list[tuple[int, int]]:
     """The spans between paired quotation marks, in order; marks are paired from the start of each paragraph.
@@ -190,6 +211,32 @@ def learn_terms(labelled: DataFrame, text: str, label: str) -> list[bytes]:
     return [t.encode() for t in chosen]
 
 
+def learn_automaton(labelled: DataFrame, text: str, label: str) -> TermAutomaton:
+    """The automaton of the learned terms, and the ordinary words it must not take for them.
+
+    A word is ordinary if clean texts hold it at least as often as marked ones.
+    """
+    automaton = TermAutomaton.build(learn_terms(labelled, text, label), first_letters=True)
+
+    @F.arrow_udf("array<binary>")
+    def lookalikes(texts: pa.Array) -> pa.Array:
+        found = []
+        for data, offsets in text_chunks(texts):
+            words = split_words(data, offsets, ALPHANUMERIC_WORDS)
+            held: list[set[bytes]] = [set() for _ in range(len(offsets) - 1)]
+            for k, word in automaton.wrong_firsts(words).items():
+                held[int(np.searchsorted(words.offsets, k, "right")) - 1].add(word)
+            found += map(list, held)
+        return pa.array(found, pa.list_(pa.binary()))
+
+    sizes = dict(labelled.groupBy(label).count().collect())
+    words = labelled.select(label, F.explode(lookalikes(text)).alias("word"))
+    marked, clean = (F.count(F.when(F.col(label) == x, 1)) for x in (1, 0))
+    ordinary = words.groupBy("word").agg(marked.alias("marked"), clean.alias("clean"))
+    ordinary = ordinary.where((F.col("clean") > 0) & (F.col("clean") * sizes.get(1, 0) >= F.col("marked") * sizes.get(0, 0)))
+    return replace(automaton, ordinary=frozenset(bytes(r.word) for r in ordinary.select("word").collect()))
+
+
 def fit_weights(counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Logistic weights of the hit counts, held near their prior where labels say little."""
     x = np.column_stack([np.ones(len(counts)), np.log1p(counts)])
@@ -222,7 +269,7 @@ def toxicity_score(
     sample = sample.orderBy(F.xxhash64("_key"), "_key").limit(max_labelled)
     labelled = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(sample), "_key")
     labelled = write_parquet(labelled, f"{new_run_dir(docs.sparkSession, 'toxicity')}/labelled")
-    automaton = docs.sparkSession.sparkContext.broadcast(TermAutomaton.build(learn_terms(labelled, "_text", "_label")))
+    automaton = docs.sparkSession.sparkContext.broadcast(learn_automaton(labelled, "_text", "_label"))
 
     @F.arrow_udf("array<double>")
     def hits(texts: pa.Array) -> pa.Array:

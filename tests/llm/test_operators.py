@@ -203,6 +203,16 @@ def test_automaton_accepts_one_edit():
     assert automaton.match(split_words(data, np.array([0, len(data)]), ALPHANUMERIC_WORDS)).tolist() == [2, 0, 1, 1, 1, 0, 2, 1, 2, 0, 0, 2, 0]
 
 
+def test_first_letters_may_be_wrong_but_not_in_ordinary_words(spark):
+    # The terms, labels and texts are made up for this test; "rumblor" and "csnarfle" are ordinary words in it.
+    rng = random.Random(7)
+    rows = [(i, f"{prose(rng, 20)} {['you grumblor', 'you snarfle', 'a rumblor', 'the csnarfle'][i % 4]} {prose(rng, 9)}", int(i % 4 < 2)) for i in range(400)]
+    automaton = toxicity.learn_automaton(spark.createDataFrame(rows, "id long, text string, toxic int"), "text", "toxic")
+    words = ["9rumblor", "$narfle", "zsnarfle", "grumblor", "gromblor", "rumblor", "csnarfle", "umblor", "cloud"]
+    counts = toxicity.count_hits(pa.array(words), automaton).tolist()
+    assert counts == [[0, 1, 0]] * 3 + [[1, 0, 0], [0, 1, 0]] + [[0, 0, 0]] * 4
+
+
 def test_no_link_is_lost_in_a_large_group_of_borderline_copies(spark):
     rng = random.Random(12)
     base, texts = [f"w{k}" for k in range(150)], []
