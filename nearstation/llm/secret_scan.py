@@ -96,7 +96,7 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
         lengths = F.transform(found, F.char_length)
         steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), lengths, lambda gap, n: F.char_length(gap) + n)
         picked = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-        spans = F.arrays_zip(_running_sum(steps).alias("end"), lengths.alias("n"), picked.alias("value"))
+        spans = F.arrays_zip(_let(steps, _running_sum).alias("end"), lengths.alias("n"), picked.alias("value"))
         return F.transform(spans, lambda s: F.struct(
             (s["end"] - s["n"]).alias("start"), s["end"].alias("end"), s["value"].alias("value")))
 
