@@ -40,7 +40,7 @@ series AS (
   FROM fahrenheit
 )"""
 
-MONTHLY_CTE = SERIES_CTE + """,
+MONTHLY_BODY = """
 monthly AS (
   SELECT station_id, year, month, count(*) AS n_rows, count(tmax) AS n_tmax, count(tmin) AS n_tmin,
          count(tmid) AS n_tmid,
@@ -49,7 +49,7 @@ monthly AS (
   FROM series GROUP BY station_id, year, month
 )"""
 
-PROFILE_CTE = MONTHLY_CTE + """,
+PROFILE_BODY = """
 profile AS (
   SELECT station_id, year, count(*) AS n_months, min(n_tmax) AS min_tmax_days,
          min(n_valid_days) AS min_valid_days,
@@ -57,6 +57,44 @@ profile AS (
   FROM monthly GROUP BY station_id, year
 )"""
 
+MONTHLY_CTE = SERIES_CTE + "," + MONTHLY_BODY
+PROFILE_CTE = MONTHLY_CTE + "," + PROFILE_BODY
+
+# The station files' data lines, each bound by its own file's header, and their daily series.
+STATION_FILES_CTE = """
+file_fields AS (
+  SELECT file_name, line_no, regexp_extract_all(',' || line, ',\\s*("(?:[^"]|"")*"|[^,"]*)', 1) AS fields
+  FROM (SELECT DISTINCT file_name, line_no, line FROM station_files)
+),
+file_headers AS (
+  SELECT file_name, list_transform(fields, lambda x: upper(trim(replace(x, '"', '')))) AS names
+  FROM file_fields WHERE line_no = 1
+),
+file_texts AS (
+  SELECT f.file_name, f.line_no, trim(replace(fields[list_position(names, 'DATE')], '"', '')) AS date_text,
+         trim(replace(fields[list_position(names, 'TMAX')], '"', '')) AS tmax_text,
+         trim(replace(fields[list_position(names, 'TMIN')], '"', '')) AS tmin_text
+  FROM file_fields f JOIN file_headers h ON h.file_name = f.file_name WHERE f.line_no > 1
+),
+file_rows AS (
+  SELECT file_name, line_no, replace(file_name, '.csv', '') AS station_id, TRY_CAST(date_text AS DATE) AS obs_date,
+         TRY_CAST(tmax_text AS DOUBLE) AS tmax, TRY_CAST(tmin_text AS DOUBLE) AS tmin
+  FROM file_texts
+),
+file_series AS (
+  SELECT station_id, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
+         CAST(day(obs_date) AS INTEGER) AS day, CAST(dayofyear(obs_date) AS INTEGER) AS doy,
+         nullif(tmax, -9999) / 10 * 9 / 5 + 32 AS tmax, nullif(tmin, -9999) / 10 * 9 / 5 + 32 AS tmin,
+         (nullif(tmax, -9999) + nullif(tmin, -9999)) / 2 / 10 * 9 / 5 + 32 AS tmid
+  FROM file_rows WHERE obs_date IS NOT NULL
+)"""
+
+
+def profile_of(series: str) -> str:
+    """CTEs ending in ``profile``, the station-years of a series."""
+    return MONTHLY_BODY.replace("FROM series", f"FROM {series}") + "," + PROFILE_BODY
+
+
 KEPT_CTE = PROFILE_CTE + """,
 kept AS (
   SELECT station_id, year, (n_months = 12 AND min_tmax_days >= 15) AS complete, is_latest
@@ -210,3 +248,9 @@ WITH copies AS (
 )
 SELECT batch_id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_distinct, max(loaded_at) AS loaded_at
 FROM copies GROUP BY batch_id HAVING max(n) >= 2"""
+
+SCAN_DAILY_SQL = "WITH" + STATION_FILES_CTE + " SELECT station_id, obs_date, tmax, tmin FROM file_rows"
+
+CLEAN_STATION_FILES_SQL = "WITH" + STATION_FILES_CTE + "," + profile_of("file_series") + """
+SELECT s.* FROM file_series s JOIN profile p ON p.station_id = s.station_id AND p.year = s.year
+WHERE (p.n_months = 12 AND p.min_tmax_days >= 15) OR p.is_latest"""

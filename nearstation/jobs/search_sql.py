@@ -58,7 +58,7 @@ candidates AS (
   ) WHERE rank <= 50
 )"""
 
-_JUDGE = f"""
+JUDGE_CTE = f"""
 judged AS (
   SELECT request_id, rank, station_id, name, latitude, longitude, miles_from_ref, has_data,
          earliest_year, latest_year, n_years,
@@ -101,7 +101,7 @@ information AS (
   JOIN summary s ON s.request_id = r.request_id
 )"""
 
-SEARCH_CTE = PAIRS_CTE + "," + PROFILE_CTE + "," + _JUDGE
+SEARCH_CTE = PAIRS_CTE + "," + PROFILE_CTE + "," + JUDGE_CTE
 
 BUILD_REQUESTS_SQL = "WITH" + REQUESTS_CTE + " SELECT * FROM requests"
 

@@ -9,18 +9,20 @@ need it, and the least-ranked qualifying candidate wins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearstation.io import write_parquet
 from nearstation.operators import selection, spatial
-from nearstation.operators.catalog import searchable_stations
+from nearstation.operators.catalog import join_station_inventory, searchable_stations, tmax_catalog
 from nearstation.operators.cleaning import daily_series, monthly_valid_counts, station_year_profile
 from nearstation.policy import AS_CODED, DOCUMENTED, VERDICT_KEYS, QualityPolicy, current_year
 from nearstation.sources.deliveries import current_records_by_year
+from nearstation.sources.raw_files import RawFileTables
 
 # What a search's answer depends on: the point, the box and the thresholds.
 SEARCH_COLUMNS = ["ref_latitude", "ref_longitude", "radius_deg", *VERDICT_KEYS]
@@ -128,8 +130,43 @@ def plan_search(requests: DataFrame, catalog: DataFrame, profile: DataFrame, *,
 
 def load_nearest(search_requests: DataFrame, catalog: DataFrame, daily_rows: DataFrame, out_dir: str, *,
                  policy: QualityPolicy = QualityPolicy(), as_of_year: int | None = None) -> DataFrame:
+    """Find every request's nearest qualifying station from the delivery log; see ``search_records``."""
+
+    def records(stations: DataFrame | None) -> DataFrame:
+        wanted = daily_rows if stations is None else daily_rows.join(stations, "station_id", "left_semi")
+        return current_records_by_year(wanted)
+
+    return search_records(search_requests, catalog, records, out_dir, policy=policy, as_of_year=as_of_year)
+
+
+def search_raw_files(spark: SparkSession, search_requests: DataFrame, stations_path: str, inventory_path: str,
+                     station_folder: str, out_dir: str, *, policy: QualityPolicy = QualityPolicy(),
+                     as_of_year: int | None = None) -> DataFrame:
+    """Find every request's nearest qualifying station from two text files and a folder of per-station CSV files.
+
+    The files are first imported into typed tables under ``out_dir``. A
+    station is judged on the lines of its own file: a date on two lines counts
+    twice, a line without a valid date not at all. A candidate without a file
+    never qualifies. Everything else is as in ``search_records``.
+    """
+    files = RawFileTables(spark, f"{out_dir}/files")
+    files.import_files(stations_path, inventory_path, station_folder)
+    catalog = tmax_catalog(join_station_inventory(files.stations(), files.inventory()))
+
+    def records(stations: DataFrame | None) -> DataFrame:
+        dated = files.daily().where(F.col("obs_date").isNotNull())
+        return dated if stations is None else dated.join(stations, "station_id", "left_semi")
+
+    return search_records(search_requests, catalog, records, out_dir, policy=policy, as_of_year=as_of_year)
+
+
+def search_records(search_requests: DataFrame, catalog: DataFrame, records: Callable[[DataFrame | None], DataFrame],
+                   out_dir: str, *, policy: QualityPolicy = QualityPolicy(), as_of_year: int | None = None) -> DataFrame:
     """Find every request's nearest qualifying station and write the search's tables.
 
+    ``records`` gives the station-day records to judge by, of all stations or
+    of those in a table of ``station_id``.
+
     Writes, under ``out_dir``: ``requests`` (resolved thresholds),
     ``station_years`` (the record profile), ``candidates`` (ranked and
     judged, per distinct search), ``selected_stations`` (request to chosen
@@ -142,14 +179,13 @@ def load_nearest(search_requests: DataFrame, catalog: DataFrame, daily_rows: Dat
     y = current_year() if as_of_year is None else as_of_year
     key = ["request_id"]
     requests = write_parquet(spatial.build_requests(search_requests, policy), f"{out_dir}/requests")
-    profile = write_parquet(record_profile(current_records_by_year(daily_rows), policy.semantics), f"{out_dir}/station_years")
+    profile = write_parquet(record_profile(records(None), policy.semantics), f"{out_dir}/station_years")
     plan = plan_search(requests, catalog, profile, key=key, semantics=policy.semantics, as_of_year=y,
                        max_candidates=policy.max_candidates, trend_window=policy.trend_window)
     judged = write_parquet(plan.judged_once, f"{out_dir}/candidates")
     plan = replace(plan, ranked=judged.select(*SEARCH_COLUMNS, *spatial.CANDIDATE_COLUMNS), judged_once=judged)
     winners = write_parquet(plan.winners.select(*key, "station_id", "min_days"), f"{out_dir}/selected_stations")
-    chosen_rows = daily_rows.join(winners.select("station_id").distinct(), "station_id", "left_semi")
-    series = daily_series(current_records_by_year(chosen_rows))
+    series = daily_series(records(winners.select("station_id").distinct()))
     outputs = {
         "closest_with_reference": plan.reference_lists(),
         "candidate_audit": plan.audit(),

@@ -7,7 +7,7 @@ slices, so accented names do not shift later fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearstation.functions.fixed_width import fixed_width_fields
@@ -50,3 +50,9 @@ def scan_stations(station_lines: DataFrame) -> DataFrame:
 def scan_inventory(inventory_lines: DataFrame) -> DataFrame:
     """One row per non-blank inventory line: station, element, first and last year."""
     return _parse(inventory_lines, INVENTORY_LAYOUT)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A text file's lines as ``line``, read by path in parallel; ``line_no`` is null, as no parser needs it."""
+    text = spark.read.text(path, lineSep="\n")
+    return text.select(F.lit(None).cast("long").alias("line_no"), F.regexp_replace("value", r"\r\z", "").alias("line"))

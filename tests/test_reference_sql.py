@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from nearstation.jobs import catalog, catalog_sql, daily, daily_sql, search, search_sql
+from nearstation.jobs import analysis, analysis_sql, catalog, catalog_sql, daily, daily_sql, search, search_sql
 from tests.conftest import compare_with_sql, data_dir, duck
 
 # Job and reference SQL per query.
@@ -66,11 +66,20 @@ CASES = {
     "expand_radius_search": (search.expand_radius_search, search_sql.EXPAND_RADIUS_SEARCH_SQL),
     "selected_series": (search.selected_series, search_sql.SELECTED_SERIES_SQL),
     "repeated_searches": (search.repeated_searches, search_sql.REPEATED_SEARCHES_SQL),
+    "scan_daily": (daily.scan_daily, daily_sql.SCAN_DAILY_SQL),
+    "clean_station_files": (daily.clean_station_files, daily_sql.CLEAN_STATION_FILES_SQL),
+    "station_series_gaps": (analysis.station_series_gaps, analysis_sql.STATION_SERIES_GAPS_SQL),
+    "annual_anomalies": (analysis.annual_anomalies, analysis_sql.ANNUAL_ANOMALIES_SQL),
+    "location_trends": (analysis.location_trends, analysis_sql.LOCATION_TRENDS_SQL),
+    "gridded_anomalies": (analysis.gridded_anomalies, analysis_sql.GRIDDED_ANOMALIES_SQL),
+    "station_almanac": (analysis.station_almanac, analysis_sql.STATION_ALMANAC_SQL),
+    "search_radius_report": (analysis.search_radius_report, analysis_sql.SEARCH_RADIUS_REPORT_SQL),
 }
 
 # Searches whose winners only appear in the larger tables.
 LARGE_CASES = ["first_qualifying", "candidate_audit", "load_nearest", "station_demand", "qualified_stations",
-               "load_nearest_documented", "compare_policies", "expand_radius_search", "repeated_searches"]
+               "load_nearest_documented", "compare_policies", "expand_radius_search", "repeated_searches",
+               "location_trends", "gridded_anomalies"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
