@@ -42,9 +42,10 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """Write ``df`` as Parquet and return the table read back, cutting lineage.
 
     The schema is kept as it was: a table without rows stays readable, and
-    partition columns of digits stay text.
+    partition columns of digits stay text. Stage tables are read once or twice
+    and can be as large as the input, so they are compressed well.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
