@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -22,11 +21,13 @@ from nearstation.io import read_table
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*(?:>|\Z)|</?[a-zA-Z][^>]*\Z|<[/!?]?\Z",
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>|<[!?][^>]*(?:>|\Z)|</?[a-zA-Z][^>]*\Z|<[/!?]?\Z",
     re.S | re.I,
 )
 _INLINE = set("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
+# What a page's head may hold. Anything else ends the head, as pages may leave out its end tag.
+_HEAD = set("base head link meta noscript script style template title".split())
 _BOILERPLATE = set("nav footer aside menu dialog button head iframe".split())
 _CONTENT = set("article main".split())
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -123,14 +124,24 @@ def page_blocks(page: str) -> list[Block]:
             held.append((inner.signs, 0 if inner.certain else int(len(text) * (1 - share))))
         linked = 0
 
+    def end_head() -> None:
+        for depth, element in enumerate(path):
+            if element.name == "head":
+                del path[depth:]
+                return
+
     for token in _TOKEN.finditer(page):
         if token.start() > at:
+            if path[-1].name == "head" and not page[at : token.start()].isspace():
+                end_head()
             pieces.append(page[at : token.start()])
             linked += in_link * (token.start() - at)
         at = token.end()
         name = (token[3] or "").lower()
         if not name:
             continue
+        if name not in _HEAD and not token[2]:
+            end_head()
         if name in _INLINE:
             if name == "a":
                 in_link = not token[2]
@@ -163,6 +174,8 @@ def page_blocks(page: str) -> list[Block]:
                 if name == "form":
                     forms.add(count)
             path.append(Element(name, count, certain, outer.article or name in _CONTENT, signs))
+    if path[-1].name == "head" and page[at:].strip():
+        end_head()
     pieces.append(page[at:])
     close()
     held = [(tuple(s for s in signs if s not in cleared), length) for signs, length in held]
@@ -184,36 +197,56 @@ def minimum_cut(content: list[int], boilerplate: list[int], edges: list[tuple[in
     go to boilerplate.
     """
     n = len(content)
-    flow: list[dict[int, int]] = [{} for _ in range(n)]
+    to: list[int] = []
+    room: list[int] = []
+    arcs: list[list[int]] = [[] for _ in range(n)]
     for a, b, weight in edges:
-        flow[a][b] = flow[a].get(b, 0) + weight
-        flow[b][a] = flow[b].get(a, 0) + weight
+        for x, y in ((a, b), (b, a)):  # an arc's opposite has the neighbouring number
+            arcs[x].append(len(to))
+            to.append(y)
+            room.append(weight)
     # What both terminals give a node flows straight through it.
     left = [c - b for c, b in zip(content, boilerplate, strict=True)]
     while True:
-        come = {k: -1 for k in range(n) if left[k] > 0}
-        queue, end = deque(come), -1
-        while queue and end < 0:
-            a = queue.popleft()
-            for b, room in flow[a].items():
-                if room > 0 and b not in come:
-                    come[b] = a
-                    if left[b] < 0:
-                        end = b
-                        break
+        distance = [0 if x > 0 else -1 for x in left]
+        queue, open_ends = [k for k in range(n) if left[k] > 0], 0
+        for a in queue:
+            for arc in arcs[a]:
+                b = to[arc]
+                if room[arc] and distance[b] < 0:
+                    distance[b] = distance[a] + 1
+                    open_ends += left[b] < 0
                     queue.append(b)
-        if end < 0:
-            return [k in come for k in range(n)]
-        steps, b = [], end
-        while come[b] >= 0:
-            steps.append((come[b], b))
-            b = come[b]
-        amount = min(left[b], -left[end], *(flow[x][y] for x, y in steps))
-        left[b] -= amount
-        left[end] += amount
-        for x, y in steps:
-            flow[x][y] -= amount
-            flow[y][x] += amount
+        if not open_ends:
+            return [d >= 0 for d in distance]
+        # Fill all shortest ways at once; each arc is given up only once in a pass.
+        tried = [0] * n
+        for start in range(n):
+            way, a = [], start
+            while left[start] > 0:
+                if left[a] < 0:
+                    amount = min(left[start], -left[a], *(room[arc] for arc in way))
+                    left[start] -= amount
+                    left[a] += amount
+                    for arc in way:
+                        room[arc] -= amount
+                        room[arc ^ 1] += amount
+                    full = next((k for k, arc in enumerate(way) if not room[arc]), len(way))
+                    if full < len(way):
+                        a = to[way[full] ^ 1]
+                        del way[full:]
+                elif tried[a] < len(arcs[a]):
+                    arc = arcs[a][tried[a]]
+                    if room[arc] and distance[to[arc]] == distance[a] + 1:
+                        way.append(arc)
+                        a = to[arc]
+                    else:
+                        tried[a] += 1
+                elif way:
+                    a = to[way.pop() ^ 1]
+                    tried[a] += 1
+                else:
+                    break
 
 
 def main_text(page: str | None) -> str:
