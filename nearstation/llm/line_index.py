@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearstation.io import new_run_dir, read_table, shuffle_partitions, write_parquet
+from nearstation.llm.row_keys import has_unique_keys
 from nearstation.llm.text_arrays import mix64
 
 _HEAD = 10_000
@@ -135,7 +136,10 @@ def repeated_lines(docs: DataFrame, key: str, text: str, min_chars: int, min_doc
     """``key, line, fingerprint`` of each line that its document loses."""
     spark = docs.sparkSession
     run_dir = new_run_dir(spark, "lines")
-    postings = write_parquet(_postings(docs, key, text, min_chars), f"{run_dir}/postings")
+    postings = _postings(docs, key, text, min_chars)
+    if not has_unique_keys(docs, key):  # rows that share a key are one document
+        postings = postings.distinct()
+    postings = write_parquet(postings, f"{run_dir}/postings")
     shared = postings.groupBy("line", "fingerprint").agg(F.count("*").alias("n_docs"), F.max("key").alias("key"))
     shared = write_parquet(shared.where(F.col("n_docs") >= min_docs), f"{run_dir}/shared")
     # At most _HEAD lines can each hold a share of over 1 / _HEAD of all postings.
@@ -169,7 +173,8 @@ def drop_repeated_lines(
     the largest key keeps it. Adds ``n_lines`` (before) and ``n_dropped``,
     replacing columns of those names. A null or empty text is one empty line
     and stays as it is. Keys are whole numbers; rows whose key is null are
-    returned unchanged.
+    returned unchanged. Rows that share a key count as one document and lose
+    the same lines.
     """
     found = repeated_lines(docs.where(F.col(key).isNotNull()), key, text, min_chars, min_docs)
     drops = found.groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct("line", "fingerprint")).alias("_drops"))
@@ -182,7 +187,8 @@ def drop_repeated_lines(
             n = (value or "").count("\n") + 1
             lost = 0
             if drop.is_valid:
-                gone = set(np.stack([drop.values.field(0), drop.values.field(1)], 1).tobytes()[i : i + 16] for i in range(0, 16 * len(drop), 16))
+                digests = np.stack([drop.values.field(0), drop.values.field(1)], 1).tobytes()
+                gone = {digests[i : i + 16] for i in range(0, len(digests), 16)}
                 lines = value.split("\n")
                 stay = [k for k, digest in _line_keys(value.encode(), min_chars) if digest not in gone]
                 lost = n - len(stay)

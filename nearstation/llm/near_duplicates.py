@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from nearstation.io import new_run_dir, read_table, write_parquet
 from nearstation.llm.components import connected_components
+from nearstation.llm.row_keys import ROW, has_unique_keys, numbered_rows
 from nearstation.llm.text_arrays import limit_batches, mix64, shingle_sets
 
 _COORDINATES = 48
@@ -225,6 +226,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     no shingles and are linked with nothing. Keys are whole numbers and not
     null; rows that repeat a key are one document each, in one component.
     """
+    return _groups(docs, key, text, words, percent, has_unique_keys(docs, key))
+
+
+def _groups(docs: DataFrame, key: str, text: str, words: int, percent: int, unique: bool) -> DataFrame:
     limit_batches(docs.sparkSession)
     run_dir = new_run_dir(docs.sparkSession, "near-duplicates")
     matches = _matches(percent / 100)
@@ -251,7 +256,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
         # Once written, a short list has a known size, and Spark need not shuffle the texts to join it.
         named = write_parquet(named, f"{run_dir}/named-{name}")
-        texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(named, "id", "left_semi").dropDuplicates(["id"])
+        texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(named, "id", "left_semi")
+        if not unique:
+            texts = texts.dropDuplicates(["id"])
         texts = write_parquet(texts, f"{run_dir}/texts-{name}")
         left, right = (texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
         links = pairs.join(left, "a").join(right, "b").where(_confirm(words, percent)("text_a", "text_b")).select("a", "b")
@@ -270,23 +277,25 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
 
 
-def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *, words: int = 5, percent: int = 80) -> DataFrame:
     """One row of each near-duplicate group, the one with the smallest key, with its columns unchanged.
 
-    Rows are told apart by a number of their own, so a repeated key gives no
-    second copy and a row without a key counts like any other. Texts without
-    words are no copies of each other, but of rows that also share a key one stays.
+    Where keys repeat or are missing, rows are told apart by a number of their
+    own, so a repeated key gives no second copy and a row without a key counts
+    like any other. Texts without words are no copies of each other, but of
+    rows that also share a key one stays.
     """
-    # The numbers hold only once they are written: another scan could deal them differently.
-    run_dir = new_run_dir(docs.sparkSession, "numbered")
-    numbered = write_parquet(docs.withColumn("_row", F.monotonically_increasing_id()), run_dir)
-    groups = near_duplicate_groups(numbered, "_row", text, **options)
-    rows = groups.join(numbered.select("_row", F.col(key).alias("_key")), "_row")
+    if has_unique_keys(docs, key):
+        groups = _groups(docs, key, text, words, percent, True)
+        return docs.join(groups.where(F.col(key) == F.col("component_id")).select(key), key, "left_semi").select(*docs.columns)
+    numbered = numbered_rows(docs)
+    groups = _groups(numbered, ROW, text, words, percent, True)
+    rows = groups.join(numbered.select(ROW, F.col(key).alias("_key")), ROW)
     worded = F.col("n_shingles") > 0
-    group = [F.when(worded, F.col("component_id")), F.when(~worded, F.col("_key")), F.when(~worded & F.col("_key").isNull(), F.col("_row"))]
-    first = F.min(F.struct(F.col("_key").isNull().alias("keyless"), "_key", "_row")).alias("first")
-    kept = rows.groupBy(*(g.alias(f"group_{k}") for k, g in enumerate(group))).agg(first).select("first._row")
-    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
+    group = [F.when(worded, F.col("component_id")), F.when(~worded, F.col("_key")), F.when(~worded & F.col("_key").isNull(), F.col(ROW))]
+    first = F.min(F.struct(F.col("_key").isNull().alias("keyless"), "_key", ROW)).alias("first")
+    kept = rows.groupBy(*(g.alias(f"group_{k}") for k, g in enumerate(group))).agg(first).select(f"first.{ROW}")
+    return numbered.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

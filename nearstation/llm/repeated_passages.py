@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearstation.io import new_run_dir, read_table, write_parquet
+from nearstation.llm.row_keys import ROW, has_unique_keys, numbered_rows
 from nearstation.llm.text_arrays import limit_batches, mix64, text_chunks
 
 _GRAM = 32
@@ -310,9 +311,12 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
     Every byte covered by a string of ``length`` bytes (at least 32) that also
     starts anywhere else goes, whichever copy it is in. Null texts are empty.
-    Columns of the added names are replaced. Keys are unique and not null.
+    Columns of the added names are replaced. Every row is a text of its own, also
+    where keys repeat or are missing.
     """
     limit_batches(docs.sparkSession)
+    if not has_unique_keys(docs, key):
+        return remove_repeated_passages(numbered_rows(docs), ROW, text, length=length).drop(ROW)
     ranges = repeated_ranges(docs, key, text, length).groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("first", "last")).alias("_ranges"))
 
     @F.arrow_udf("struct<kept:binary, n_bytes:long, n_removed:long, n_spans:long>")
