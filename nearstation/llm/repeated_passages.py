@@ -108,23 +108,26 @@ def repeated_ranges(docs: DataFrame, key: str, text: str, length: int) -> DataFr
     """``key, first, last``: ranges of window starts whose windows stand elsewhere too."""
     run_dir = new_run_dir(docs.sparkSession, "passages")
 
-    @F.arrow_udf("array<struct<anchor:long, run:long, first:long, last:long>>")
+    @F.arrow_udf("array<struct<anchor:long, run:long, first:long, more:int>>")
     def runs(texts: pa.Array) -> pa.Array:
         parts = [(len(offsets) - 1, window_runs(data, offsets, length)) for data, offsets in text_chunks(texts)]
         before = np.cumsum([0, *(n for n, _ in parts)])
         parts = [[rows + base, *rest] for base, (_, (rows, *rest)) in zip(before, parts, strict=False)]
         columns = [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else [np.zeros(0, np.int64)] * 5
-        return _lists(columns[0], len(texts), dict(zip(("anchor", "run", "first", "last"), columns[1:], strict=True)))
+        anchor, run, first, last = columns[1:]
+        # A run's length is a small number, which takes less room than its end.
+        return _lists(columns[0], len(texts), {"anchor": anchor, "run": run, "first": first, "more": (last - first).astype(np.int32)})
 
     posts = docs.select(F.col(key).alias("key"), F.explode(runs(text)).alias("r")).select("key", "r.*")
     posts = write_parquet(posts, f"{run_dir}/runs")
-    kinds = posts.groupBy("anchor", "run").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
+    kinds = posts.groupBy("anchor", "run").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "more")).alias("one"))
     kinds = write_parquet(kinds, f"{run_dir}/kinds")
-    whole = posts.join(kinds.where("n > 1").select("anchor", "run"), ["anchor", "run"]).select("key", "first", "last")
+    whole = posts.join(kinds.where("n > 1").select("anchor", "run"), ["anchor", "run"])
+    whole = whole.select("key", "first", (F.col("first") + F.col("more")).alias("last"))
 
     # Where runs of one anchor differ, parts of them may be equal still.
     mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > _CROWDED).alias("crowded"))
-    asked = kinds.join(mixed, "anchor").groupBy("one.key").agg(F.collect_list(F.struct("anchor", "crowded", "one.first", "one.last")).alias("ranges"))
+    asked = kinds.join(mixed, "anchor").groupBy("one.key").agg(F.collect_list(F.struct("anchor", "crowded", "one.first", (F.col("one.first") + F.col("one.more")).alias("last"))).alias("ranges"))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     pieces = texts.join(asked, "key").select("key", F.explode(_anchored_pieces(length)("text", "ranges")).alias("p")).select("key", "p.*")
     pieces = write_parquet(pieces, f"{run_dir}/pieces")
