@@ -21,6 +21,7 @@ set's whole content, so few pairs that are not links are passed on.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -124,6 +125,18 @@ def _compare_lists(matches: int, similarity: float):
         pairs = ids[pairs[_strongest(pairs, np.concatenate(agree))]]
         return pa.RecordBatch.from_arrays([pa.array(pairs.min(1, initial=2**63 - 1)), pa.array(pairs.max(1, initial=-(2**63)))], names=["a", "b"])
 
+    def in_pieces(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Compare some blocks at a time: in a group of copies, each gives a pair for any two of its rows."""
+        lists = rows[0]
+        if not len(lists):
+            return
+        starts = np.flatnonzero(np.concatenate([[True], lists[1:] != lists[:-1]]))
+        place = np.arange(len(lists)) - np.repeat(starts, np.diff(np.append(starts, len(lists))))
+        blocks = np.append(np.flatnonzero(place % _BLOCK == 0), len(lists))
+        cuts = np.unique(blocks[np.searchsorted(blocks, np.append(np.arange(0, len(lists), 8 * _BLOCK), len(lists)))])
+        for first, last in itertools.pairwise(cuts.tolist()):
+            yield compare(*(x[first:last] for x in rows))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] | None = None
         for batch in batches:
@@ -133,11 +146,10 @@ def _compare_lists(matches: int, similarity: float):
             # The last list may go on in the next batch; whole blocks of it need not wait.
             last = int(np.flatnonzero(np.append(True, held[0][1:] != held[0][:-1]))[-1]) if len(held[0]) else 0
             cut = last + (len(held[0]) - last) // _BLOCK * _BLOCK
-            if cut:
-                yield compare(*(x[:cut] for x in held))
-                held = [x[cut:] for x in held]
-        if held is not None and len(held[0]):
-            yield compare(*held)
+            yield from in_pieces([x[:cut] for x in held])
+            held = [x[cut:] for x in held]
+        if held is not None:
+            yield from in_pieces(held)
 
     return run
 
