@@ -32,15 +32,17 @@ def merge_daily_deliveries(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def validate_daily_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the rows that pass to ``accepted`` and the others, with their reasons, to ``quarantine``.
+    """Check every delivered row once, and write the reasons of those that fail to ``quarantine``.
 
-    Both tables lie in ``out_dir``, or in a new folder; the quarantine is returned.
+    The rows themselves go to ``rows``, in one folder for each kind of fault; those that pass
+    lie unchanged in ``rows/faults=none``. Both tables are put in ``out_dir``, or in a new
+    folder; the quarantine is returned.
     """
     inp = Inputs(spark, tables_dir)
-    rows, stations = inp.table("daily_rows"), inp.stations()
     out = out_dir or new_run_dir(spark, "validated_rows")
-    write_parquet(deliveries.accepted(rows, stations), f"{out}/accepted")
-    return write_parquet(deliveries.quarantine(rows, stations), f"{out}/quarantine")
+    flagged = deliveries.with_faults(inp.table("daily_rows"), inp.stations())
+    flagged = write_parquet(flagged, f"{out}/rows", partition_by=["faults"])
+    return write_parquet(deliveries.quarantine(flagged), f"{out}/quarantine")
 
 
 def null_sentinels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,21 +93,20 @@ def late_rows_report(daily_rows: DataFrame, since: datetime.date = datetime.date
 def delivery_revisions(daily_rows: DataFrame) -> DataFrame:
     """Station-days whose delivered values changed, with the first and the final TMAX.
 
-    The log is shuffled once, by station-day; copies are removed and versions
-    counted where the rows then lie.
+    Both aggregates reduce the rows before they are shuffled: first copies, then the deliveries
+    of a day to its distinct versions. A day that is delivered over and over is spread over many tasks.
     """
     rows = daily_rows.where(strict_date(F.col("obs_date")).isNotNull()).select(*KEY_COLUMNS, *ORDER_COLUMNS, *VALUE_COLUMNS)
-    rows = rows.repartition(*KEY_COLUMNS).dropDuplicates([*KEY_COLUMNS, "batch_id", "line_no"])
-    out = rows.groupBy("station_id", "obs_date").agg(
-        F.count_distinct(F.struct(*VALUE_COLUMNS)).alias("n_versions"),
+    order = F.struct(*ORDER_COLUMNS, "tmax")
+    out = rows.dropDuplicates([*KEY_COLUMNS, "batch_id", "line_no"]).groupBy(*KEY_COLUMNS).agg(
+        F.size(F.collect_set(F.struct(*VALUE_COLUMNS))).cast("long").alias("n_versions"),
         F.count(F.lit(1)).alias("n_deliveries"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
-        F.min(F.struct(*ORDER_COLUMNS, "tmax")).alias("_first"),
-        F.max(F.struct(*ORDER_COLUMNS, "tmax")).alias("_last"),
+        F.min(order).alias("_first"),
+        F.max(order).alias("_last"),
     )
     return out.where(F.col("n_versions") >= 2).select(
-        "station_id", F.col("obs_date").cast("date").alias("obs_date"), "n_versions", "n_deliveries", "first_loaded_at", "last_loaded_at",
+        "station_id", F.col("obs_date").cast("date").alias("obs_date"), "n_versions", "n_deliveries",
+        F.col("_first.loaded_at").alias("first_loaded_at"), F.col("_last.loaded_at").alias("last_loaded_at"),
         F.col("_first.tmax").alias("first_tmax"), F.col("_last.tmax").alias("final_tmax"),
     )
 

@@ -26,6 +26,7 @@ CURRENT_COLUMNS = ["station_id", "obs_date", *VALUE_COLUMNS, "batch_id", "loaded
 
 UNKNOWN_STATION = "unknown_station"
 BAD_DATE = "bad_date"
+PASSED = "none"
 
 
 def with_parsed_date(daily_rows: DataFrame) -> DataFrame:
@@ -80,33 +81,24 @@ def current_records_by_year(daily_rows: DataFrame, values: tuple[str, ...] = ("t
     return merged.select("station_id", "obs_date", *values, "batch_id", "loaded_at", "year")
 
 
-def quarantine(daily_rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """Failing rows with their reasons: ``unknown_station`` and/or ``bad_date``.
+def with_faults(daily_rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """The delivered rows, copies included, with what is wrong with each in column ``faults``.
 
-    Identical replayed rows give one row per reason.
+    ``unknown_station`` and ``bad_date`` are joined by a comma; a row that passes has ``none``.
     """
     known = stations.where(F.col("station_id").isNotNull()).select("station_id").distinct().withColumn("_known", F.lit(True))
-    flagged = daily_rows.join(known, "station_id", "left")
-    reasons = F.array_compact(
-        F.array(
-            F.when(F.col("_known").isNull(), F.lit(UNKNOWN_STATION)),
-            F.when(strict_date(F.col("obs_date")).isNull(), F.lit(BAD_DATE)),
-        )
-    )
-    return (
-        flagged.select("batch_id", "line_no", "station_id", "obs_date", F.explode(reasons).alias("reason"))
-        .dropDuplicates(["batch_id", "line_no", "reason"])
+    faults = F.concat_ws(
+        ",", F.when(F.col("_known").isNull(), F.lit(UNKNOWN_STATION)), F.when(strict_date(F.col("obs_date")).isNull(), F.lit(BAD_DATE))
     )
+    flagged = daily_rows.join(known, "station_id", "left")
+    return flagged.select(*[F.col(c) for c in daily_rows.columns], F.when(faults == "", F.lit(PASSED)).otherwise(faults).alias("faults"))
 
 
-def accepted(daily_rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """The delivered rows with a known station and a valid date, unchanged, copies included."""
-    known = stations.where(F.col("station_id").isNotNull()).select("station_id").distinct()
-    return (
-        daily_rows.where(strict_date(F.col("obs_date")).isNotNull())
-        .join(known, "station_id", "left_semi")
-        .select(*daily_rows.columns)
-    )
+def quarantine(flagged: DataFrame) -> DataFrame:
+    """One row per failing row of ``with_faults`` and reason; identical replayed rows give one row per reason."""
+    failed = flagged.where(F.col("faults") != PASSED)
+    reasons = failed.select("batch_id", "line_no", "station_id", "obs_date", F.explode(F.split("faults", ",")).alias("reason"))
+    return reasons.dropDuplicates(["batch_id", "line_no", "reason"])
 
 
 class CurrentDailyTable:

@@ -39,7 +39,7 @@ def tables(spark, tmp_path):
 def test_validation_accounts_for_every_row(spark, tables):
     failing = daily.validate_daily_rows(spark, tables, f"{tables}/out").collect()
     assert sorted((r.batch_id, r.line_no, r.reason) for r in failing) == [(3, 1, "unknown_station"), (3, 2, "bad_date")]
-    passed = spark.read.parquet(f"{tables}/out/accepted")
+    passed = spark.read.parquet(f"{tables}/out/rows/faults=none")
     assert sorted(map(str, passed.collect())) == sorted(map(str, spark.createDataFrame(ROWS[:5], SCHEMA).collect()))
 
 
@@ -50,7 +50,9 @@ def test_late_rows_and_revisions(spark, tables):
     (row,) = revised.collect()
     assert (str(row.obs_date), row.n_versions, row.n_deliveries, row.first_tmax, row.final_tmax) == ("2026-01-01", 2, 2, 10, 12)
     executed = revised._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
-    assert executed.count("Exchange hashpartitioning") == 1
+    lines = executed.splitlines()
+    shuffled = [lines[k + 1] for k, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(shuffled) == 2 and all("Aggregate" in line for line in shuffled)  # copies are removed before a shuffle
 
 
 @pytest.mark.parametrize("job", [streams.stream_daily_deliveries, daily.merge_daily_deliveries])
