@@ -6,7 +6,8 @@ intersected with the Levenshtein automaton of one edit, which gives one state
 table that recognises every term and every misspelling of it; all words of a
 batch step through it together. The text around each hit tells whether it is
 quoted. A small logistic model turns the counts of exact, misspelled and quoted
-hits into a score. Edits are counted in UTF-8 bytes. The first letter may be
+hits into a score. A swap of two letters is one edit, as is a symbol in or
+between them; further repeats of a letter are none. The first letter may be
 wrong only in terms that are whole words, and not in words that clean labelled
 texts hold as well.
 """
@@ -28,7 +29,7 @@ from nearstation.io import new_run_dir, read_table, write_parquet
 from nearstation.llm.text_arrays import ALPHANUMERIC_WORDS, limit_batches, shingle_sets, split_words, text_chunks
 
 _END = b"\0"  # closes terms that are whole words
-_MAX_TERMS = 400
+_MIN_TEXTS = 8  # marked texts that must hold a term
 _CONTEXT = 160
 _MARKS = re.compile("|".join('"“”„«»\n').encode())
 _CLOSERS = {'"': '"', "“": "”", "„": "“”", "«": "»"}
@@ -36,75 +37,128 @@ _CLOSERS = {'"': '"', "“": "”", "„": "“”", "«": "»"}
 _PRIOR = np.array([-4.0, 9.0, 4.0, 2.0])
 
 
+def _letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each character as one number, its UTF-8 bytes in a row, and how many begin before each byte."""
+    leads = (data & 0xC0) != 0x80
+    at = np.flatnonzero(leads)
+    letters = data[at].astype(np.uint32)
+    wide = np.flatnonzero(letters >= 0xC0)
+    for k in range(1, 4):
+        wide = wide[at[wide] + k < len(data)]
+        wide = wide[~leads[at[wide] + k]]
+        letters[wide] = letters[wide] << np.uint32(8) | data[at[wide] + k]
+    return letters, np.concatenate([[0], np.cumsum(leads)])
+
+
 @dataclass
 class TermAutomaton:
-    """States and byte transitions that recognise terms with at most one edit."""
+    """States and transitions by letter that recognise terms with at most one edit.
 
-    moves: np.ndarray  # next state by state and byte; 0 is the dead state, 1 the start
+    An edit is a wrong, missing or added letter, or two neighbours that changed places.
+    """
+
+    alphabet: np.ndarray  # the letters of the terms; letter i is transition i + 1, any other the last, the end of a word 0
+    moves: np.ndarray  # next state by state and transition; 0 is the dead state, 1 the start
     found: np.ndarray  # by state: 3 for a term, 2 for a misspelled one, 1 for one with its first letter wrong, 0 for none
     ordinary: frozenset[bytes] = frozenset()  # words that only look like a term with its first letter wrong
 
     @classmethod
     def build(cls, terms: list[bytes], first_letters: bool = False) -> TermAutomaton:
         """``first_letters`` also finds whole words whose first letter is wrong, missing or preceded by another."""
+        spelled = [(_letters(np.frombuffer(term.rstrip(_END), np.uint8))[0].tolist(), term.endswith(_END)) for term in terms]
+        alphabet = sorted({letter for letters, _ in spelled for letter in letters})
+        numbers_of = {letter: k + 1 for k, letter in enumerate(alphabet)}
+        other = len(alphabet) + 1
         children: list[dict[int, int]] = [{}]
         # Edits are 0, 1, or 2 for one at the first letter; that one stays on the paths of long whole words.
         ends, correctable, whole = set(), {0}, set()
-        for term in terms:
+        for letters, is_word in spelled:
             node = 0
-            for byte in term:
-                node = children[node].setdefault(byte, len(children))
+            for letter in [*map(numbers_of.get, letters), *([0] if is_word else [])]:
+                node = children[node].setdefault(letter, len(children))
                 if node == len(children):
                     children.append({})
-                if len(term.rstrip(_END)) >= 5:
+                if len(letters) >= 5:
                     correctable.add(node)
-                    if first_letters and term.endswith(_END):
+                    if first_letters and is_word:
                         whole.add(node)
             ends.add(node)
 
-        def closed(nodes: set[tuple[int, int]]) -> frozenset:
+        # A place is a node, the edits made, and the letter still to come after a swap (0 for none).
+        def closed(places: set[tuple[int, int, int]]) -> frozenset:
             # Letters missing from the text are skipped in the trie.
-            skipped = {(kid, 1) for node, edits in nodes if node and not edits for byte, kid in children[node].items() if byte and kid in correctable}
-            return frozenset((node, edits) for node, edits in nodes | skipped if edits < 2 or not node or node in whole)
-
-        letters = sorted({byte for kids in children for byte in kids} | {0})
-        firsts = {(kid, 2) for kid in children[0].values() if kid in whole}
-        start = frozenset({(0, 0)} | firsts)
+            skipped = {(kid, 1, 0) for node, edits, due in places if node and not edits and not due
+                       for letter, kid in children[node].items() if letter and kid in correctable}
+            return frozenset((node, edits, due) for node, edits, due in places | skipped if edits < 2 or not node or node in whole)
+
+        def swapped(node: int, letter: int, edits: int, allowed: set[int]) -> set[tuple[int, int, int]]:
+            return {(children[kid][letter], edits, due) for due, kid in children[node].items()
+                    if due and due != letter and children[kid].get(letter) in allowed}
+
+        firsts = {(kid, 2, 0) for kid in children[0].values() if kid in whole}
+
+        def step(state: frozenset, letter: int) -> frozenset:
+            after = set()
+            for node, edits, due in state:
+                if due:
+                    if letter == due:
+                        after.add((node, edits, 0))
+                    continue
+                if letter in children[node]:
+                    after.add((children[node][letter], edits, 0))
+                if letter and not edits:
+                    if node in correctable and node:
+                        after.add((node, 1, 0))
+                        after |= {(kid, 1, 0) for wanted, kid in children[node].items() if wanted and kid in correctable}
+                        after |= swapped(node, letter, 1, correctable)
+                    elif not node and whole:
+                        after |= {(0, 2, 0)} | firsts | swapped(0, letter, 2, whole)
+            return closed(after)
+
+        start = frozenset({(0, 0, 0)} | firsts)
         numbers, todo = {frozenset(): 0, start: 1}, [start]
-        moves = [np.zeros(256, np.int32), None]
-        other = next(b for b in range(1, 256) if b not in letters)
+        moves = [np.zeros(other + 1, np.int32)]
         for state in todo:
-            row = np.zeros(256, np.int32)
-            for byte in [other, *letters]:
-                after = set()
-                for node, edits in state:
-                    if byte in children[node]:
-                        after.add((children[node][byte], edits))
-                    if node and byte and not edits and node in correctable:
-                        after.add((node, 1))
-                        after |= {(kid, 1) for letter, kid in children[node].items() if letter and kid in correctable}
-                    if not node and byte and not edits and whole:
-                        after |= {(0, 2)} | firsts
-                after = closed(after)
+            told_apart = {0} | {due for _, _, due in state}
+            for node, edits, _ in state:
+                told_apart |= children[node].keys()
+                if not edits:
+                    told_apart |= {letter for kid in children[node].values() for letter in children[kid]}
+            row = np.zeros(other + 1, np.int32)
+            for letter in [other, *told_apart]:
+                after = step(state, letter)
                 if after not in numbers:
                     numbers[after] = len(numbers)
                     todo.append(after)
-                    moves.append(None)
-                if byte == other:
+                if letter == other:
                     row[1:] = numbers[after]
                 else:
-                    row[byte] = numbers[after]
-            moves[numbers[state]] = row
-        found = [max([3 - edits for node, edits in state if node in ends and (edits < 2 or node in whole and not children[node])], default=0) for state in numbers]
-        return cls(np.stack(moves), np.array(found, np.int8))
-
-    def _best(self, words) -> np.ndarray:
-        best = np.zeros(len(words.starts), np.int8)
-        active, states, at = np.arange(len(best)), np.ones(len(best), np.int32), words.starts
-        data = np.append(words.data, np.uint8(0))
+                    row[letter] = numbers[after]
+            moves.append(row)
+        found = [max([3 - edits for node, edits, due in state if not due and node in ends and (edits < 2 or node in whole and not children[node])],
+                     default=0) for state in numbers]
+        return cls(np.array(alphabet, np.uint32), np.stack(moves), np.array(found, np.int8))
+
+    def _best(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        best = np.zeros(len(starts), np.int8)
+        if not len(starts):
+            return best
+        letters, before = _letters(data)
+        starts, ends = before[starts], before[ends]
+        # A letter that stands three times or more in a row counts as standing twice.
+        again = np.append(letters[1:] == letters[:-1], False)
+        again[starts[starts > 0] - 1] = False
+        kept = np.ones(len(letters) + 1, bool)
+        kept[2:-1] = ~(again[:-2] & again[1:-1])
+        before = np.cumsum(kept) - kept
+        letters, starts, ends = letters[kept[:-1]], before[starts], before[ends]
+        place = np.searchsorted(self.alphabet, letters)
+        known = np.append(self.alphabet, 0)[place] == letters
+        steps = np.append(np.where(known, place, len(self.alphabet)) + 1, 0)
+        active, states, at = np.arange(len(best)), np.ones(len(best), np.int32), starts
         while len(active):
-            over = at >= words.ends[active]
-            states = self.moves[states, np.where(over, 0, data[at])]
+            over = at >= ends[active]
+            states = self.moves[states, np.where(over, 0, steps[at])]
             best[active] = np.maximum(best[active], self.found[states])
             stay = (states > 0) & ~over
             active, states, at = active[stay], states[stay], at[stay] + 1
@@ -112,15 +166,30 @@ class TermAutomaton:
 
     def wrong_firsts(self, words) -> dict[int, bytes]:
         """The words, by position, that are a term but for their first letter."""
-        return {int(k): words.data[words.starts[k] : words.ends[k]].tobytes() for k in np.flatnonzero(self._best(words) == 1)}
+        best = self._best(words.data, words.starts, words.ends)
+        return {int(k): words.data[words.starts[k] : words.ends[k]].tobytes() for k in np.flatnonzero(best == 1)}
 
-    def match(self, words) -> np.ndarray:
-        """For each word 2 if it is or begins with a term, 1 if it does so misspelled, else 0."""
-        best = self._best(words)
+    def match(self, words, raw: np.ndarray | None = None) -> np.ndarray:
+        """For each word 2 if it is or begins with a term, 1 if it does so misspelled, else 0.
+
+        With the ``raw`` bytes of the texts, two words with a single symbol between
+        them are also read as one, in which the symbol is a wrong or added letter.
+        """
+        best = self._best(words.data, words.starts, words.ends)
         for k in np.flatnonzero(best == 1):
             if words.data[words.starts[k] : words.ends[k]].tobytes() not in self.ordinary:
                 best[k] = 2
-        return np.maximum(best - 1, 0)
+        best = np.maximum(best - 1, 0)
+        if raw is not None and len(best) > 1:
+            gaps = words.ends[:-1]
+            split = (words.starts[1:] - gaps == 1) & (best[:-1] == 0) & (best[1:] == 0)
+            split[words.offsets[(words.offsets > 0) & (words.offsets < len(best))] - 1] = False
+            split = np.flatnonzero(split)
+            split = split[(raw[gaps[split]] > 0x20) & (raw[gaps[split]] < 0x7F)]
+            data = words.data.copy()
+            data[gaps[split]] = ord("*")
+            best[split] = self._best(data, words.starts[split], words.ends[split + 1]) == 2
+        return best
 
 
 def quotations(text: bytes) -> list[tuple[int, int]]:
@@ -154,7 +223,7 @@ def count_hits(texts: pa.Array, automaton: TermAutomaton) -> np.ndarray:
     counts = []
     for data, offsets in text_chunks(texts):
         words = split_words(data, offsets, ALPHANUMERIC_WORDS)
-        best = automaton.match(words)
+        best = automaton.match(words, data)
         part = np.zeros((len(offsets) - 1, 3))
         last = -1
         for k in np.flatnonzero(best):
@@ -180,11 +249,19 @@ def _origin(texts: pa.Array) -> pa.Array:
     return pa.array([int(x[0].view(np.int64)) if len(x) else 0 for x in shingle_sets(texts, 5)], pa.int64())
 
 
+def _surprise(marked: int, clean: int, n_marked: int, n_clean: int) -> float:
+    """How unlikely a term's share of marked texts is by chance: minus the log of a bound on its probability."""
+    n, share = marked + clean, n_marked / (n_marked + n_clean)
+    return sum(k * math.log(k / n / p) for k, p in ((marked, share), (clean, 1 - share)) if k)
+
+
 def learn_terms(labelled: DataFrame, text: str, label: str) -> list[bytes]:
     """Words and word beginnings that mark the texts labelled 1.
 
     Copies of a text count once, or every word of an abusive text that was
-    copied often would look like a term.
+    copied often would look like a term. A term must be far more frequent in
+    marked texts, and so often that chance would hardly give one such term
+    among all; more labels therefore teach rarer terms.
     """
 
     def counted(rows: DataFrame, wanted: set[str] | None) -> DataFrame:
@@ -198,16 +275,20 @@ def learn_terms(labelled: DataFrame, text: str, label: str) -> list[bytes]:
 
     marked, clean = labelled.where(F.col(label) == 1), labelled.where(F.col(label) == 0)
     n_marked, n_clean = (x.select(_origin(text)).distinct().count() for x in (marked, clean))
-    support = max(4, n_marked / 100)
-    # A term needs a hundredth of the marked texts, so the sample's size bounds what comes to the driver.
-    common = dict(counted(marked, None).where(F.col("count") >= support).collect())
+    # The labelled texts are a bounded sample, and so are the terms that several of them hold.
+    common = dict(counted(marked, None).where(F.col("count") >= _MIN_TEXTS).collect())
     usual = dict(counted(clean, set(common)).collect())
     chosen: list[str] = []
+    taken, begun = set(), set()
     # Of terms about as frequent, the longest says best what is meant.
     for term, n in sorted(common.items(), key=lambda x: (-round(20 * math.log(x[1])), -len(x[0]), x[0])):
         telling = n / (n_marked + 1) > 20 * (usual.get(term, 0) + 0.5) / (n_clean + 1)
-        if telling and len(chosen) < _MAX_TERMS and not any(term.startswith(c) or c.startswith(term) for c in chosen):
-            chosen.append(term)
+        if telling and _surprise(n, usual.get(term, 0), n_marked, n_clean) > math.log(20 * len(common)):
+            beginnings = {term[:k] for k in range(1, len(term) + 1)}
+            if term not in begun and not beginnings & taken:
+                chosen.append(term)
+                taken.add(term)
+                begun |= beginnings
     return [t.encode() for t in chosen]
 
 

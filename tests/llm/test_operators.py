@@ -200,7 +200,7 @@ def test_automaton_accepts_one_edit():
 
     automaton = toxicity.TermAutomaton.build([b"grumble\0", b"snarf", b"fie\0"])
     data = np.frombuffer(b"grumble grumbel grmble grumbble grumbles grumb snarfing snxrf fie fi fied Grumble rumble", np.uint8)
-    assert automaton.match(split_words(data, np.array([0, len(data)]), ALPHANUMERIC_WORDS)).tolist() == [2, 0, 1, 1, 1, 0, 2, 1, 2, 0, 0, 2, 0]
+    assert automaton.match(split_words(data, np.array([0, len(data)]), ALPHANUMERIC_WORDS)).tolist() == [2, 1, 1, 1, 1, 0, 2, 1, 2, 0, 0, 2, 0]
 
 
 def test_first_letters_may_be_wrong_but_not_in_ordinary_words(spark):
