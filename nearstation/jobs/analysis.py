@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearstation.io import new_run_dir, write_parquet
 from nearstation.jobs.common import Inputs
-from nearstation.operators import analysis, cleaning, quality, spatial
+from nearstation.operators import analysis, cleaning, quality, spatial, weather
 from nearstation.plans import search, variants
 from nearstation.policy import QualityPolicy, current_year
+from nearstation.sources.deliveries import current_records_by_year
 
 DEFAULT = QualityPolicy()
 
@@ -59,3 +60,25 @@ def search_radius_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many stations radii of 0.5 to 6 degrees would offer each request."""
     inp = Inputs(spark, tables_dir)
     return variants.search_radius_report(inp.table("search_requests"), inp.catalog(), as_of_year=current_year())
+
+
+def heat_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's runs of three or more days unusually hot for the time of year."""
+    run_dir = new_run_dir(spark, "heat_waves")
+    series = write_parquet(cleaning.daily_series(Inputs(spark, tables_dir).current_by_year()), f"{run_dir}/series")
+    profile = write_parquet(cleaning.station_year_profile(cleaning.monthly_valid_counts(series)), f"{run_dir}/profile")
+    stations = quality.station_verdict(profile, DEFAULT, current_year()).where("baseline_ok")
+    clean = cleaning.filter_complete_years(series, cleaning.kept_years(profile, DEFAULT.min_days))
+    return weather.heat_waves(clean, stations, first_year=DEFAULT.first_year, last_base_year=DEFAULT.last_base_year)
+
+
+def suspect_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily highs and lows that are flagged, crossed, stuck or far from what is usual."""
+    rows = Inputs(spark, tables_dir).table("daily_rows")
+    return weather.suspect_readings(current_records_by_year(rows, ("tmax", "tmin", "tmax_attributes", "tmin_attributes")))
+
+
+def year_so_far(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How warm each station's latest year has been so far, against the same part of its earlier years."""
+    series = write_parquet(cleaning.daily_series(Inputs(spark, tables_dir).current_by_year()), new_run_dir(spark, "year_so_far"))
+    return weather.year_so_far(cleaning.clean_series(series, DEFAULT.min_days))

@@ -5,7 +5,7 @@ daily rows themselves, unlike in the jobs.
 """
 
 from nearstation.jobs.catalog_sql import AS_OF_YEAR, CATALOG_CTE
-from nearstation.jobs.daily_sql import CURRENT_CTE, KEPT_CTE, VERDICT_CTE
+from nearstation.jobs.daily_sql import CURRENT_CTE, KEPT_CTE, VALID_DATE, VERDICT_CTE
 from nearstation.jobs.search_sql import REQUESTS_CTE, SEARCH_CTE
 
 STATION_SERIES_GAPS_SQL = "WITH" + CURRENT_CTE + """,
@@ -124,3 +124,63 @@ counts AS (
   GROUP BY ALL
 )
 SELECT request_id, radius_deg, n_eligible, least(n_eligible, 50) AS n_candidates FROM counts"""
+
+
+# Limits are found by comparing every baseline reading with the calendar days of three years.
+HEAT_WAVES_SQL = "WITH" + VERDICT_CTE + """,
+clean AS (
+  SELECT s.station_id, s.year, make_date(s.year, s.month, s.day) AS date, s.tmax
+  FROM series s JOIN kept k ON k.station_id = s.station_id AND k.year = s.year
+  WHERE s.tmax IS NOT NULL AND s.station_id IN (SELECT station_id FROM verdict WHERE baseline_ok)
+),
+calendar AS (SELECT CAST(unnest(generate_series(TIMESTAMP '1899-01-01', TIMESTAMP '1956-12-31', INTERVAL 1 DAY)) AS DATE) AS centre),
+limits AS (
+  SELECT station_id, month(centre) AS month, day(centre) AS day, quantile_disc(tmax, 0.9) AS max_usual
+  FROM clean JOIN calendar ON centre BETWEEN date - 7 AND date + 7
+  WHERE year BETWEEN 1900 AND 1955 AND NOT (month(centre) = 2 AND day(centre) = 29) GROUP BY ALL
+),
+hot AS (
+  SELECT c.station_id, date, tmax, tmax - max_usual AS excess,
+         date - CAST(row_number() OVER (PARTITION BY c.station_id ORDER BY date) AS INTEGER) AS run
+  FROM clean c JOIN limits l ON l.station_id = c.station_id AND l.month = month(date)
+   AND l.day = CASE WHEN month(date) = 2 THEN least(day(date), 28) ELSE day(date) END
+  WHERE tmax > max_usual
+)
+SELECT station_id, min(date) AS start_date, max(date) AS end_date, count(*) AS length, max(tmax) AS max_tmax, avg(excess) AS mean_excess
+FROM hot GROUP BY station_id, run HAVING count(*) >= 3"""
+
+SUSPECT_READINGS_SQL = f"""WITH latest AS (
+  SELECT *, CAST(obs_date AS DATE) AS date FROM daily_rows WHERE {VALID_DATE}
+  QUALIFY row_number() OVER (PARTITION BY station_id, obs_date ORDER BY loaded_at DESC, batch_id DESC, line_no DESC) = 1
+),
+readings AS (
+  SELECT station_id, date, 'TMAX' AS element, tmax AS value, tmax_attributes AS attributes, tmin AS other, 1 AS side FROM latest
+  UNION ALL SELECT station_id, date, 'TMIN', tmin, tmin_attributes, tmax, -1 FROM latest
+),
+judged AS (
+  SELECT *, coalesce(trim(split_part(attributes, ',', 2)) <> '', false) AS flagged,
+         coalesce(other <> -9999 AND side * value < side * other, false) AS crossed,
+         row_number() OVER (PARTITION BY station_id, element ORDER BY date)
+         - row_number() OVER (PARTITION BY station_id, element, value ORDER BY date) AS run,
+         coalesce(abs(value - avg(value) OVER m) > 5 * stddev_samp(value) OVER m, false) AS outlier
+  FROM readings WHERE value <> -9999 WINDOW m AS (PARTITION BY station_id, element, month(date))
+),
+faults AS (SELECT *, count(*) OVER (PARTITION BY station_id, element, value, run) >= 20 AS stuck FROM judged)
+SELECT station_id, date AS obs_date, element, value, flagged, crossed, stuck, outlier
+FROM faults WHERE flagged OR crossed OR stuck OR outlier"""
+
+YEAR_SO_FAR_SQL = "WITH" + KEPT_CTE + """,
+clean AS (SELECT s.* FROM series s JOIN kept k ON k.station_id = s.station_id AND k.year = s.year),
+ends AS (
+  SELECT station_id, year AS latest_year, max(make_date(year, month, day)) FILTER (WHERE tmid IS NOT NULL) AS until_date
+  FROM clean GROUP BY station_id, year QUALIFY year = max(year) OVER (PARTITION BY station_id)
+),
+years AS (
+  SELECT c.station_id, c.year, latest_year, until_date, count(*) AS n_days, avg(tmid) AS mean_tmid
+  FROM clean c JOIN ends e ON e.station_id = c.station_id
+  WHERE tmid IS NOT NULL AND (month < month(until_date) OR month = month(until_date) AND day <= day(until_date)) GROUP BY ALL
+)
+SELECT station_id, year, until_date, n_days, mean_tmid,
+       1 + (SELECT count(*) FROM years o WHERE o.station_id = y.station_id AND o.mean_tmid >= y.mean_tmid + 1e-9) AS warm_rank,
+       mean_tmid - avg(mean_tmid) FILTER (WHERE year < latest_year) OVER (PARTITION BY station_id) AS departure
+FROM years y"""

@@ -74,12 +74,15 @@ CASES = {
     "gridded_anomalies": (analysis.gridded_anomalies, analysis_sql.GRIDDED_ANOMALIES_SQL),
     "station_almanac": (analysis.station_almanac, analysis_sql.STATION_ALMANAC_SQL),
     "search_radius_report": (analysis.search_radius_report, analysis_sql.SEARCH_RADIUS_REPORT_SQL),
+    "heat_waves": (analysis.heat_waves, analysis_sql.HEAT_WAVES_SQL),
+    "suspect_readings": (analysis.suspect_readings, analysis_sql.SUSPECT_READINGS_SQL),
+    "year_so_far": (analysis.year_so_far, analysis_sql.YEAR_SO_FAR_SQL),
 }
 
 # Searches whose winners only appear in the larger tables.
 LARGE_CASES = ["first_qualifying", "candidate_audit", "load_nearest", "station_demand", "qualified_stations",
                "load_nearest_documented", "compare_policies", "expand_radius_search", "repeated_searches",
-               "location_trends", "gridded_anomalies"]
+               "location_trends", "gridded_anomalies", "heat_waves"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
