@@ -1,8 +1,10 @@
 """Find and remove benchmark passages in training documents.
 
 The benchmark's windows of ten normalised words are broadcast as a set of
-hashes, in blocks of bounded size. Documents are scanned once per block; each
-hash hit is confirmed word by word. No document is shuffled.
+hashes, and documents are scanned for them; each hash hit is confirmed word by
+word. A benchmark beyond the size of a block is held one block at a time: the
+documents are scanned for it, the hits stored, and the block released before
+the next. No document is shuffled for a benchmark of one block.
 
 Words are runs of letters, digits and characters beyond ASCII, with A-Z
 lower-cased. A benchmark item of fewer than ten words, but not none, is one
@@ -12,17 +14,22 @@ window. Null or empty texts have no words and no hits.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from nearstation.io import read_table
+from nearstation.io import new_run_dir, read_table, write_parquet
+from nearstation.llm.row_keys import ROW, numbered_rows
 from nearstation.llm.text_arrays import ALPHANUMERIC_WORDS, split_words, text_chunks, windows
 
 HITS = "struct<n_words:long, spans:array<struct<start:long, stop:long>>, items:array<string>>"
+_HITS = "_hits"
+_SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))
 
 
 def _window_text(words, first: int, size: int) -> bytes:
@@ -109,26 +116,41 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str, block_bytes: int)
     yield block
 
 
-def _combine(left, right):
-    spans = union([(s.start, s.stop) for s in [*left.spans, *right.spans]])
-    return left.n_words, spans, sorted({*left.items, *right.items})
+@F.arrow_udf(_SPANS)
+def _joined(spans: pa.Array) -> pa.Array:
+    merged = [union([(x["start"], x["stop"]) for x in row]) for row in spans.to_pylist()]
+    return pa.array([[{"start": a, "stop": b} for a, b in row] for row in merged], spans.type)
 
 
 def benchmark_hits(
-    benchmark: DataFrame, text: str = "text", *, item_id: str = "item_id", item_text: str = "text",
-    window: int = 10, block_bytes: int = 8 << 20,
-) -> Column:
-    """A column with the benchmark windows found in each text: ``n_words``, word ``spans``, ``items``.
-
-    ``block_bytes`` bounds each broadcast part of the benchmark; a larger
-    benchmark is held in several parts, and the texts are scanned for each.
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", *, item_id: str = "item_id", item_text: str = "text",
+    window: int = 10, block_bytes: int = 8 << 20, into: str = "hits",
+) -> DataFrame:
+    """``docs`` with the benchmark windows found in each text, as ``n_words``, word ``spans`` and ``items``.
+
+    They are one column, named by ``into``. ``block_bytes`` bounds the part of
+    the benchmark that is held in memory; for a larger one the texts are
+    scanned once for each part.
     """
-    context = benchmark.sparkSession.sparkContext
-    out = None
-    for block in _blocks(benchmark, item_id, item_text, block_bytes):
-        hits = _scanner(context.broadcast(WindowSet(block, window)))(F.col(text))
-        out = hits if out is None else F.udf(_combine, HITS)(out, hits)
-    return out
+    context = docs.sparkSession.sparkContext
+    blocks = _blocks(benchmark, item_id, item_text, block_bytes)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return docs.withColumn(into, _scanner(context.broadcast(WindowSet(first, window)))(F.col(text)))
+
+    numbered, run_dir = numbered_rows(docs), new_run_dir(docs.sparkSession, "benchmark-hits")
+    for number, block in enumerate(chain([first, second], blocks)):
+        known = context.broadcast(WindowSet(block, window))
+        found = write_parquet(numbered.select(ROW, _scanner(known)(F.col(text)).alias(into)), f"{run_dir}/block={number}")
+        known.destroy()
+    found = docs.sparkSession.read.schema(found.schema).parquet(f"{run_dir}/block=*")
+    hits = found.groupBy(ROW).agg(
+        F.max(f"{into}.n_words").alias("n_words"),
+        F.flatten(F.collect_list(f"{into}.spans")).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(f"{into}.items")))).alias("items"),
+    )
+    hits = hits.select(ROW, F.struct("n_words", _joined("spans").alias("spans"), "items").alias(into))
+    return numbered.drop(into).join(hits, ROW).drop(ROW)
 
 
 def _scanner(known: Broadcast):
@@ -141,7 +163,7 @@ def _scanner(known: Broadcast):
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents that hold no benchmark window, with their columns unchanged."""
-    return docs.where(F.size(benchmark_hits(benchmark, text, **options)["spans"]) == 0)
+    return benchmark_hits(docs, benchmark, text, into=_HITS, **options).where(F.size(f"{_HITS}.spans") == 0).drop(_HITS)
 
 
 def cut_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
@@ -165,13 +187,14 @@ def cut_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text", **optio
             kept.append(raw)
         return pa.array(kept, pa.string())
 
-    return docs.withColumn(text, without(F.col(text), benchmark_hits(benchmark, text, **options)["spans"]))
+    found = benchmark_hits(docs, benchmark, text, into=_HITS, **options)
+    return found.withColumn(text, without(F.col(text), F.col(f"{_HITS}.spans"))).drop(_HITS)
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report for each document how many words lie in benchmark passages, and whose."""
     docs, benchmark = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
-    hits = docs.select("doc_id", benchmark_hits(benchmark).alias("hits"))
+    hits = benchmark_hits(docs.select("doc_id", "text"), benchmark)
     n_hit = F.aggregate("hits.spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return hits.select(
         "doc_id",

@@ -333,8 +333,12 @@ def test_benchmark_windows_are_found(spark, docs, texts, block_bytes):
         w = words(text)
         for k in range(max(1, len(w) - 9) if w else 0):
             known[tuple(w[k : k + 10])].add(str(item))
-    hits = benchmark_leaks.benchmark_hits(spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes)
-    for r in docs.select("doc_id", hits.alias("h")).collect():
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = benchmark_leaks.benchmark_hits(docs, benchmark, block_bytes=block_bytes, into="h")
+    assert found.columns == [*docs.columns, "h"]
+    found = found.select("doc_id", "h").collect()
+    assert sorted(r.doc_id for r in found) == sorted(texts)
+    for r in found:
         w, covered, owners = words(texts[r.doc_id]), set(), set()
         for size in {len(k) for k in known}:
             for k in range(len(w) - size + 1):
@@ -351,6 +355,18 @@ def test_cut_spans_leave_the_rest(spark):
     assert [r.doc_id for r in benchmark_leaks.drop_contaminated(docs, items).collect()] == [2]
 
 
+def test_a_benchmark_in_blocks_keeps_repeated_and_missing_keys_apart(spark):
+    rows = [(1, "one two three", "x"), (1, "clean", "y"), (None, "four five", None), (None, None, "z"), (1, "clean", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, items string")
+    items = spark.createDataFrame([("a", "one two"), ("b", "two three"), (None, "four"), ("c", None)], "item_id string, text string")
+    kept = benchmark_leaks.drop_contaminated(docs, items, block_bytes=8)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "clean", "y"), (1, "clean", "y"), (None, None, "z")]
+    hits = {r.text: r.hits for r in benchmark_leaks.benchmark_hits(docs, items, block_bytes=8).collect()}
+    assert [tuple(s) for s in hits["one two three"].spans] == [(0, 3)] and hits["one two three"]["items"] == ["a", "b"]
+    assert [tuple(s) for s in hits["four five"].spans] == [(0, 1)] and hits["four five"]["items"] == []
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     labels, items = spark.createDataFrame([], "doc_id long, toxic int, grade int"), spark.createDataFrame([], "item_id long, text string")
