@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearstation.io import new_run_dir, write_parquet
 from nearstation.jobs.common import Inputs
-from nearstation.operators import analysis, cleaning, quality, spatial, weather
+from nearstation.operators import analysis, cleaning, neighbours, quality, spatial, weather
 from nearstation.plans import search, variants
 from nearstation.policy import QualityPolicy, current_year
 from nearstation.sources.deliveries import current_records_by_year
@@ -82,3 +82,20 @@ def year_so_far(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How warm each station's latest year has been so far, against the same part of its earlier years."""
     series = write_parquet(cleaning.daily_series(Inputs(spark, tables_dir).current_by_year()), new_run_dir(spark, "year_so_far"))
     return weather.year_so_far(cleaning.clean_series(series, DEFAULT.min_days))
+
+
+def fill_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station's daily temperatures without gaps, with missing days estimated from its neighbours."""
+    inp, run_dir = Inputs(spark, tables_dir), new_run_dir(spark, "fill_missing_days")
+    daily = inp.current().transform(cleaning.null_sentinels).transform(cleaning.derive_tmid).transform(cleaning.convert_units)
+    months = write_parquet(neighbours.monthly_readings(daily), f"{run_dir}/months")
+    missing = write_parquet(neighbours.missing_days(months), f"{run_dir}/missing")
+    return neighbours.fill_missing_days(months, missing, neighbours.neighbour_pairs(inp.catalog()), DEFAULT.min_days)
+
+
+def station_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each station's yearly temperatures jumped against those of a neighbour."""
+    inp = Inputs(spark, tables_dir)
+    yearly = analysis.yearly_means(_monthly(inp, "station_shifts")).where(cleaning.is_complete(DEFAULT.min_days))
+    yearly = write_parquet(yearly.select("station_id", "year", "mean_tmid"), f"{new_run_dir(spark, 'station_shifts')}/yearly")
+    return neighbours.station_shifts(yearly, neighbours.neighbour_pairs(inp.catalog()))

@@ -5,7 +5,7 @@ daily rows themselves, unlike in the jobs.
 """
 
 from nearstation.jobs.catalog_sql import AS_OF_YEAR, CATALOG_CTE
-from nearstation.jobs.daily_sql import CURRENT_CTE, KEPT_CTE, VALID_DATE, VERDICT_CTE
+from nearstation.jobs.daily_sql import CURRENT_CTE, FAHRENHEIT_CTE, KEPT_CTE, VALID_DATE, VERDICT_CTE
 from nearstation.jobs.search_sql import REQUESTS_CTE, SEARCH_CTE
 
 STATION_SERIES_GAPS_SQL = "WITH" + CURRENT_CTE + """,
@@ -184,3 +184,61 @@ SELECT station_id, year, until_date, n_days, mean_tmid,
        1 + (SELECT count(*) FROM years o WHERE o.station_id = y.station_id AND o.mean_tmid >= y.mean_tmid + 1e-9) AS warm_rank,
        mean_tmid - avg(mean_tmid) FILTER (WHERE year < latest_year) OVER (PARTITION BY station_id) AS departure
 FROM years y"""
+
+
+# Every station is held against every other one.
+NEIGHBOURS_CTE = CATALOG_CTE + """,
+places AS (SELECT DISTINCT station_id, radians(latitude) AS phi, radians(longitude) AS theta FROM catalog),
+neighbours AS (
+  SELECT a.station_id, b.station_id AS neighbour_id,
+         min(2 * asin(sqrt(least(1, sin((b.phi - a.phi) / 2) ** 2 + cos(a.phi) * cos(b.phi) * sin((b.theta - a.theta) / 2) ** 2))) * 3956) AS miles
+  FROM places a JOIN places b ON a.station_id <> b.station_id GROUP BY ALL HAVING miles <= 100
+)"""
+
+FILL_MISSING_DAYS_SQL = "WITH" + NEIGHBOURS_CTE + "," + FAHRENHEIT_CTE + """,
+readings AS (SELECT station_id, obs_date, tmid FROM fahrenheit WHERE tmid IS NOT NULL),
+spans AS (SELECT station_id, min(obs_date) AS first_date, max(obs_date) AS last_date FROM readings GROUP BY station_id),
+dates AS (
+  SELECT station_id, CAST(unnest(generate_series(first_date, last_date, INTERVAL 1 DAY)) AS DATE) AS obs_date FROM spans
+),
+offsets AS (
+  SELECT n.station_id, n.neighbour_id, n.miles, month(a.obs_date) AS month, avg(a.tmid - b.tmid) AS difference
+  FROM neighbours n JOIN readings a ON a.station_id = n.station_id
+  JOIN readings b ON b.station_id = n.neighbour_id AND b.obs_date = a.obs_date
+  GROUP BY ALL HAVING count(*) >= 15
+),
+gaps AS (SELECT * FROM dates ANTI JOIN readings USING (station_id, obs_date)),
+estimates AS (
+  SELECT g.station_id, g.obs_date, r.tmid + o.difference AS tmid, o.neighbour_id AS source_id
+  FROM gaps g JOIN offsets o ON o.station_id = g.station_id AND o.month = month(g.obs_date)
+  JOIN readings r ON r.station_id = o.neighbour_id AND r.obs_date = g.obs_date
+  QUALIFY row_number() OVER (PARTITION BY g.station_id, g.obs_date ORDER BY round(o.miles, 6), o.neighbour_id) = 1
+)
+SELECT station_id, obs_date, tmid, station_id AS source_id FROM readings
+UNION ALL SELECT g.station_id, g.obs_date, e.tmid, e.source_id FROM gaps g LEFT JOIN estimates e USING (station_id, obs_date)"""
+
+STATION_SHIFTS_SQL = "WITH" + NEIGHBOURS_CTE + "," + KEPT_CTE + "," + YEARLY_CTE + """,
+differences AS (
+  SELECT n.station_id, n.neighbour_id, a.year, a.mean_tmid - b.mean_tmid AS d
+  FROM neighbours n JOIN yearly a ON a.station_id = n.station_id
+  JOIN yearly b ON b.station_id = n.neighbour_id AND b.year = a.year
+  WHERE a.min_tmax_days >= 15 AND b.min_tmax_days >= 15 AND d IS NOT NULL
+),
+pairs AS (
+  SELECT station_id, neighbour_id, count(*) AS n_years, avg(d) AS mean, stddev_samp(d) AS sd, max(d) - min(d) AS spread
+  FROM differences GROUP BY ALL HAVING count(*) >= 10
+),
+splits AS (
+  SELECT p.station_id, p.neighbour_id, s.year, avg(d.d) FILTER (WHERE d.year >= s.year) - avg(d.d) FILTER (WHERE d.year < s.year) AS shift,
+         count(*) FILTER (WHERE d.year < s.year) * (avg((d.d - mean) / sd) FILTER (WHERE d.year < s.year)) ** 2
+         + count(*) FILTER (WHERE d.year >= s.year) * (avg((d.d - mean) / sd) FILTER (WHERE d.year >= s.year)) ** 2 AS t
+  FROM pairs p JOIN differences s USING (station_id, neighbour_id) JOIN differences d USING (station_id, neighbour_id)
+  WHERE spread >= 1e-9 GROUP BY ALL HAVING t IS NOT NULL
+),
+rated AS (SELECT *, max(t) OVER (PARTITION BY station_id, neighbour_id) AS statistic FROM splits),
+best AS (
+  SELECT * FROM rated
+  QUALIFY row_number() OVER (PARTITION BY station_id, neighbour_id ORDER BY t < statistic - 1e-9, year) = 1
+)
+SELECT station_id, neighbour_id, n_years, year AS break_year, statistic, shift
+FROM pairs LEFT JOIN best USING (station_id, neighbour_id)"""

@@ -77,12 +77,14 @@ CASES = {
     "heat_waves": (analysis.heat_waves, analysis_sql.HEAT_WAVES_SQL),
     "suspect_readings": (analysis.suspect_readings, analysis_sql.SUSPECT_READINGS_SQL),
     "year_so_far": (analysis.year_so_far, analysis_sql.YEAR_SO_FAR_SQL),
+    "fill_missing_days": (analysis.fill_missing_days, analysis_sql.FILL_MISSING_DAYS_SQL),
+    "station_shifts": (analysis.station_shifts, analysis_sql.STATION_SHIFTS_SQL),
 }
 
 # Searches whose winners only appear in the larger tables.
 LARGE_CASES = ["first_qualifying", "candidate_audit", "load_nearest", "station_demand", "qualified_stations",
                "load_nearest_documented", "compare_policies", "expand_radius_search", "repeated_searches",
-               "location_trends", "gridded_anomalies", "heat_waves"]
+               "location_trends", "gridded_anomalies", "heat_waves", "fill_missing_days", "station_shifts"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
