@@ -196,7 +196,7 @@ def _compare_apart(matches: int, similarity: float):
     return compare
 
 
-def _pairs_apart(classes: DataFrame, sketched: DataFrame, groups: DataFrame, matches: int, similarity: float, run_dir: str) -> DataFrame:
+def _pairs_apart(classes: DataFrame, sketches: DataFrame, groups: DataFrame, matches: int, similarity: float, run_dir: str) -> DataFrame:
     """``a, b``: every pair of classes in different components that may be similar enough."""
     labelled = classes.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
     posted = labelled.select(F.posexplode("joint").alias("place", "value"), "component", "id")
@@ -206,7 +206,7 @@ def _pairs_apart(classes: DataFrame, sketched: DataFrame, groups: DataFrame, mat
     alike = ["id", "n", "set_a", "set_b"]
     needed = labelled.join(members.select("id").distinct(), "id", "left_semi").select(*alike, "component")
     needed = write_parquet(needed, f"{run_dir}/needed")
-    needed = sketched.join(needed, alike).dropDuplicates(["id"]).select("id", F.struct("id", "n", "component", "sketch", "joint", "lowest").alias("member"))
+    needed = sketches.join(needed, alike).dropDuplicates(["id"]).select("id", F.struct("id", "n", "component", "sketch", "joint", "lowest").alias("member"))
     members = members.join(needed, "id")
 
     def blocks(rows: DataFrame, size: str, name: str) -> DataFrame:
@@ -246,7 +246,9 @@ def _groups(docs: DataFrame, key: str, text: str, words: int, percent: int, uniq
     run_dir = new_run_dir(docs.sparkSession, "near-duplicates")
     matches = _matches(percent / 100)
     sketch = _sketches(words, _COORDINATES - matches + 1)
-    sketched = write_parquet(docs.select(F.col(key).alias("id"), sketch(text).alias("s")).select("id", "s.*"), f"{run_dir}/sketches")
+    sketches = docs.select(F.col(key).alias("id"), sketch(text).alias("s")).select("id", "s.*")
+    # The smallest hashes of a long text can take half its size, so they are worked out again where they are needed.
+    sketched = write_parquet(sketches.drop("lowest"), f"{run_dir}/sketches")
     alike = ["n", "set_a", "set_b"]
     classes = sketched.where("n > 0").groupBy(*alike).agg(F.min_by(F.struct("id", "prefix", "sketch", "joint"), "id").alias("first"))
     classes = write_parquet(classes.select(*alike, "first.*"), f"{run_dir}/classes")
@@ -278,7 +280,7 @@ def _groups(docs: DataFrame, key: str, text: str, words: int, percent: int, uniq
 
     links = confirmed(pairs, "strongest")
     groups = connected_components(links, f"{run_dir}/strongest")
-    apart = _pairs_apart(classes, sketched, groups, matches, percent / 100, run_dir).join(pairs, ["a", "b"], "left_anti")
+    apart = _pairs_apart(classes, sketches, groups, matches, percent / 100, run_dir).join(pairs, ["a", "b"], "left_anti")
     more = confirmed(write_parquet(apart, f"{run_dir}/apart"), "apart")
     groups = connected_components(links.union(more), f"{run_dir}/all")
 

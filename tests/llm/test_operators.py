@@ -6,7 +6,9 @@ columns whose names clash with those that the operators add.
 
 from __future__ import annotations
 
+import glob
 import hashlib
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -16,6 +18,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from nearstation.io import shared_dir
 from nearstation.llm import benchmark_leaks, line_index, metric_tree, near_duplicates, page_text
 from nearstation.llm import quality_grade, repeated_passages, shuffled_shards, source_mix, toxicity
 from nearstation.llm.components import connected_components
@@ -384,3 +387,14 @@ def test_empty_tables(spark, docs):
 def test_digest_of_a_missing_text_is_that_of_an_empty_one(docs):
     digest = docs.where("doc_id = 0").select(line_index.text_digest("text")).first()[0]
     assert digest == hashlib.sha256(b"").hexdigest()
+
+
+def test_near_duplicates_store_little_of_long_texts(spark):
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(i, prose(rng, 600)) for i in range(50)], "doc_id long, text string")  # made-up texts
+    runs = f"{shared_dir(spark).removeprefix('file:')}/nearstation/near-duplicates-*"
+    before = set(glob.glob(runs))
+    near_duplicates.near_duplicate_groups(docs).count()
+    (run_dir,) = set(glob.glob(runs)) - before
+    # The smallest hashes of a text alone would take 1,024 bytes.
+    assert sum(os.path.getsize(f) for f in glob.glob(f"{run_dir}/sketches/*.parquet")) < 50 * 1024
