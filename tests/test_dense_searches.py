@@ -46,3 +46,16 @@ def test_pairs_of_one_popular_point_are_spread(spark, stations):
     sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 400 * stations.where("abs(latitude - 62) < 3 and abs(longitude - 10) < 3").count()
     assert max(sizes) < sum(sizes) / 4
+
+
+def test_searches_of_one_area_are_spread_and_meet_no_later_stations(spark, stations):
+    searches = spark.range(400).select(
+        (62 + F.col("id") / 1e6).alias("ref_latitude"), F.lit(10.0).alias("ref_longitude"), F.lit(3.0).alias("radius_deg"),
+        F.lit(1909).alias("first_year"), F.lit(True).alias("valid"),
+    )
+    inside = stations.where("abs(latitude - 62) < 2.9 and abs(longitude - 10) < 3 and min_first_year <= 1909").count()
+    pairs = spatial.box_pairs(searches, stations, SEARCH)
+    assert pairs.where("min_first_year > first_year").isEmpty()
+    sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) >= 400 * inside
+    assert max(sizes) < sum(sizes) / 4
