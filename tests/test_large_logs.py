@@ -6,6 +6,7 @@ import datetime
 
 import pytest
 
+from nearstation.operators.neighbours import with_common_years
 from nearstation.sources.deliveries import current_records, current_records_by_year
 
 SCHEMA = """station_id string, obs_date string, tmax int, tmin int, tavg int, prcp int, snow int,
@@ -27,3 +28,10 @@ def test_deliveries_are_dealt_out_before_they_are_sorted(log, merge):
     assert [r.tmax for r in merge(log).collect()] == [2]
     above, *below = _plan(merge(log)).split("Exchange ")
     assert "SortAggregate" in above and len(below) == 1 and "Sort" not in below[0]
+
+
+def test_stations_without_a_long_record_are_not_paired(spark):
+    years = [("A", y, 50.0) for y in range(10)] + [("B", y, 50.0 if y else None) for y in range(10)]
+    yearly = spark.createDataFrame(years, "station_id string, year int, mean_tmid double")
+    catalog = spark.createDataFrame([("A", 1.0), ("B", 1.0), ("C", 1.0)], "station_id string, latitude double")
+    assert [r.station_id for r in with_common_years(catalog, yearly).collect()] == ["A"]
