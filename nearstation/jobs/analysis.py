@@ -21,7 +21,8 @@ def _monthly(inp: Inputs, label: str) -> DataFrame:
 
 def station_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's runs of missing days and missing months, which explain its short months."""
-    return analysis.station_series_gaps(Inputs(spark, tables_dir).current(), DEFAULT.min_days)
+    current = Inputs(spark, tables_dir).current().select("station_id", "obs_date", "tmax")
+    return analysis.station_series_gaps(write_parquet(current, new_run_dir(spark, "station_series_gaps")), DEFAULT.min_days)
 
 
 def annual_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

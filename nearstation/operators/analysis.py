@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearstation.functions.temperature import clear_sentinel
+from nearstation.io import shuffle_partitions
 from nearstation.operators.cleaning import TEMPERATURES, is_complete
 
 # Years before the present that a trend covers.
@@ -131,7 +132,9 @@ def station_series_gaps(current: DataFrame, min_days: int = 15) -> DataFrame:
     1 January of its first record's year to its last record. A day is missing
     without a valid TMAX, a month without any record. Each run lies between two
     neighbours in the station's records, so they are compared in date order; a
-    station has at most one record a day, which bounds its sort.
+    station has at most one record a day, which bounds its sort. Dates in order
+    shrink to a few bytes when shuffled, so stations are dealt to a set number of
+    partitions: by size in bytes, far too many would be sorted in one task.
 
     ``n_no_record`` counts the run's days without a record, and
     ``n_short_months`` the calendar months it touches that have fewer than
@@ -139,7 +142,8 @@ def station_series_gaps(current: DataFrame, min_days: int = 15) -> DataFrame:
     """
     by_date = Window.partitionBy("station_id").orderBy("obs_date")
     date, month = F.col("obs_date"), F.trunc("obs_date", "month")
-    records = current.select("station_id", "obs_date", clear_sentinel(F.col("tmax")).isNotNull().alias("valid")).withColumns(
+    records = current.select("station_id", "obs_date", clear_sentinel(F.col("tmax")).isNotNull().alias("valid"))
+    records = records.repartition(shuffle_partitions(current.sparkSession), "station_id").withColumns(
         {"n": F.row_number().over(by_date), "before": F.lag(date).over(by_date), "after": F.lead(date).over(by_date)}
     )
     day_before_span = F.date_sub(F.trunc(date, "year"), 1)

@@ -6,6 +6,7 @@ import datetime
 
 import pytest
 
+from nearstation.operators.analysis import station_series_gaps
 from nearstation.operators.neighbours import with_common_years
 from nearstation.sources.deliveries import current_records, current_records_by_year
 
@@ -30,6 +31,10 @@ def test_deliveries_are_dealt_out_before_they_are_sorted(log, merge):
     assert "SortAggregate" in above and len(below) == 1 and "Sort" not in below[0]
 
 
+def test_gaps_are_sorted_in_a_set_number_of_parts(log):
+    assert "REPARTITION_BY_NUM" in _plan(station_series_gaps(current_records(log)))
+
+
 def test_stations_without_a_long_record_are_not_paired(spark):
     years = [("A", y, 50.0) for y in range(10)] + [("B", y, 50.0 if y else None) for y in range(10)]
     yearly = spark.createDataFrame(years, "station_id string, year int, mean_tmid double")
